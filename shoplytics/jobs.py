@@ -242,6 +242,10 @@ def first_order_cohort_retention(spark: SparkSession, location: str) -> DataFram
     return customers.first_order_cohort_retention(_orders(spark, location))
 
 
+def user_identity_clusters(spark: SparkSession, location: str) -> DataFrame:
+    return customers.user_identity_clusters(_users(spark, location))
+
+
 # Sales ----------------------------------------------------------------------
 
 

@@ -28,6 +28,8 @@ from shoplytics.functions.rules import (
     recency_segment,
     value_segment,
 )
+from shoplytics.functions.text import lower_trim
+from shoplytics.operators.graph import bipartite_components, component_sizes
 from shoplytics.operators.ranking import equal_buckets, global_row_number
 from shoplytics.operators.reports import rank_rows, top_k, with_share
 from shoplytics.plans.clean import clean_users
@@ -453,4 +455,19 @@ __all__ = [
     "signup_cohort_revenue",
     "top_customers",
     "traffic_source_performance",
+    "user_identity_clusters",
 ]
+
+
+def user_identity_clusters(users: DataFrame) -> DataFrame:
+    """Group user ids linked through shared normalised e-mails into clusters.
+
+    Two ids are linked when some row of each carries the same trimmed,
+    lower-cased address; links are followed transitively. Each id gets the
+    smallest id of its cluster and the cluster's size (1 when unlinked).
+    """
+    links = users.select(F.col("id").alias("user_id"), lower_trim("email").alias("email"))
+    labels = bipartite_components(links, "user_id", "email", "cluster_id")
+    return component_sizes(labels, "cluster_id", "cluster_size").select(
+        "user_id", "cluster_id", F.col("cluster_size").cast("bigint").alias("cluster_size")
+    )
