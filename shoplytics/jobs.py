@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplytics.plans import approx, audit, clean, customers, model, refresh, review, sales
+from shoplytics.plans import approx, audit, clean, customers, model, refresh, review, sales, segmentation
 from shoplytics.session import checkpoint_root
 from shoplytics.sources.schemas import ITEMS, ORDERS, USERS
 from shoplytics.sources.tables import read_raw, read_table
@@ -242,6 +242,10 @@ def first_order_cohort_retention(spark: SparkSession, location: str) -> DataFram
     return customers.first_order_cohort_retention(_orders(spark, location))
 
 
+def customer_kmeans_segments(spark: SparkSession, location: str) -> DataFrame:
+    return segmentation.customer_kmeans_segments(customer_metrics(spark, location))
+
+
 def user_identity_clusters(spark: SparkSession, location: str) -> DataFrame:
     return customers.user_identity_clusters(_users(spark, location))
 
