@@ -108,45 +108,51 @@ def _monthly_measures(items: DataFrame, orders: DataFrame) -> DataFrame:
 
     A buyer is new in a month when one of its rows there belongs to an order
     placed in the month of the buyer's earliest order over these rows.
+
+    One pass over the items: rows are reduced to (item month, buyer, order
+    month) groups carrying revenue and distinct orders (an order id has one
+    buyer and one order time, since repeated order rows are copies). The
+    buyer's first order month is a window over that buyer's groups, at most
+    one row per pair of months however many orders the buyer has. Two more
+    aggregations give per-buyer and per-month figures.
     """
     rows = _item_order_rows(items, orders)
-    money_and_orders = rows.groupBy("month").agg(
-        F.sum("gross").alias("_gross"),
-        F.sum("kept").alias("_net"),
-        F.sum("lost").alias("_lost"),
-        F.count_distinct("o_order_id").alias("order_count"),
+    groups = rows.groupBy("month", "user_id", "order_month").agg(
+        F.sum("gross").alias("gross"),
+        F.sum("kept").alias("kept"),
+        F.sum("lost").alias("lost"),
+        F.count_distinct("o_order_id").alias("orders"),
     )
-    buyer_months = (
-        rows.where(F.col("user_id").isNotNull())
-        .select("month", "user_id", "order_month")
-        .distinct()
-    )
-    first = buyer_months.groupBy("user_id").agg(F.min("order_month").alias("_first_month"))
-    buyers = (
-        buyer_months.join(first, "user_id")
-        .withColumn("_is_new", F.col("order_month") == F.col("_first_month"))
+    first = F.min("order_month").over(Window.partitionBy("user_id"))
+    per_buyer = (
+        groups.withColumn("_is_new", F.coalesce(F.col("order_month") == first, F.lit(False)))
         .groupBy("month", "user_id")
-        .agg(F.max("_is_new").alias("_is_new"))
-        .groupBy("month")
         .agg(
-            F.count(F.lit(1)).alias("active_customers"),
-            F.count_if(F.col("_is_new")).cast("bigint").alias("new_customers"),
+            F.sum("gross").alias("gross"),
+            F.sum("kept").alias("kept"),
+            F.sum("lost").alias("lost"),
+            F.sum("orders").alias("orders"),
+            F.max("_is_new").alias("_is_new"),
         )
     )
-    joined = money_and_orders.join(
-        buyers.withColumnRenamed("month", "_bm"),
-        money_and_orders["month"].eqNullSafe(F.col("_bm")),
-        "left",
+    buyer = F.col("user_id").isNotNull()
+    monthly = per_buyer.groupBy("month").agg(
+        F.sum("gross").alias("_gross"),
+        F.sum("kept").alias("_net"),
+        F.sum("lost").alias("_lost"),
+        F.sum("orders").cast("bigint").alias("order_count"),
+        F.count_if(buyer).cast("bigint").alias("active_customers"),
+        F.count_if(buyer & F.col("_is_new")).cast("bigint").alias("new_customers"),
     )
-    return joined.select(
+    return monthly.select(
         "month",
         round_money("_gross").cast("decimal(18,2)").alias("_g"),
         round_money("_gross").alias("gross_revenue"),
         round_money("_net").alias("net_revenue"),
         round_money("_lost").alias("lost_revenue"),
         "order_count",
-        F.coalesce(F.col("active_customers"), F.lit(0)).cast("bigint").alias("active_customers"),
-        F.coalesce(F.col("new_customers"), F.lit(0)).cast("bigint").alias("new_customers"),
+        "active_customers",
+        "new_customers",
     )
 
 
