@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplytics.functions.dates import days_between, utc_year
-from shoplytics.functions.exact import percent, rounded_price
+from shoplytics.functions.exact import rounded_price
 from shoplytics.functions.rules import (
     DEFAULT_THRESHOLDS,
     RETURNS_ONLY,
@@ -171,11 +171,6 @@ def age_band_distribution(users: DataFrame) -> DataFrame:
     return with_share(counts, "user_count", "pct_of_users", 2)
 
 
-def share_of_rows(df: DataFrame, key: str, count_name: str, share_name: str) -> DataFrame:
-    """Rows per value of ``key`` and their share of all rows (few groups only)."""
-    return with_share(frequency(df, key, count_name), count_name, share_name, 2)
-
-
 __all__ = [
     "age_band_distribution",
     "clean_items",
@@ -184,8 +179,6 @@ __all__ = [
     "cleaning_impact",
     "cleaning_preview",
     "country_variants",
-    "percent",
-    "share_of_rows",
     "split_items",
     "with_shipping_sla",
 ]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplytics.functions.dates import days_between
-from shoplytics.functions.exact import exact_mean, half_up_ratio, money, percent, round_money
+from shoplytics.functions.exact import exact_mean, money, percent, round_money
 from shoplytics.functions.rules import (
     DEFAULT_THRESHOLDS,
     RETURNS_ONLY,
@@ -255,7 +255,6 @@ def country_sales(
 __all__ = [
     "country_sales",
     "country_sla_top20",
-    "half_up_ratio",
     "item_base",
     "item_totals_by_order",
     "join_validation",
