@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,3 +60,49 @@ def mix64(x: np.ndarray) -> np.ndarray:
     x = x ^ (x >> np.uint64(27))
     x = x * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
+
+
+def summed_counts(df: DataFrame, tally: Callable[[Iterator[pd.DataFrame], np.ndarray], None], size: int) -> np.ndarray:
+    """Add up an array of ``size`` counters over all rows.
+
+    ``tally`` adds a task's rows to its own array. The partial arrays are cut
+    into slices and added up per slice, so nothing grows with the rows.
+    """
+    width = min(size, 1 << 14)
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(size, dtype=np.int64)
+        tally(batches, counts)
+        starts = [at for at in range(0, size, width) if counts[at : at + width].any()]
+        yield pd.DataFrame({"at": starts, "counts": [counts[at : at + width].tobytes() for at in starts]})
+
+    def add(part: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(c, np.int64) for c in part["counts"])
+        return pd.DataFrame({"at": part["at"].iloc[:1], "counts": [total.tobytes()]})
+
+    schema = "at int, counts binary"
+    total = np.zeros(size, dtype=np.int64)
+    for row in df.mapInPandas(partial, schema).groupBy("at").applyInPandas(add, schema).collect():
+        part = np.frombuffer(row["counts"], np.int64)
+        total[row["at"] : row["at"] + len(part)] = part
+    return total
+
+
+def sorted_groups(batches: Iterator[pd.DataFrame], by: str) -> Iterator[pd.DataFrame]:
+    """Groups of equal ``by`` from batches that are sorted by it; holds one group and one batch."""
+    waiting: list[pd.DataFrame] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        value = batch[by].to_numpy()
+        cuts = [0, *(1 + np.flatnonzero(value[1:] != value[:-1])), len(batch)]
+        if waiting and waiting[0][by].iloc[0] != value[0]:
+            yield pd.concat(waiting)
+            waiting = []
+        for begin, end in zip(cuts, cuts[1:]):
+            waiting.append(batch.iloc[begin:end])
+            if end < len(batch):
+                yield pd.concat(waiting) if len(waiting) > 1 else waiting[0]
+                waiting = []
+    if waiting:
+        yield pd.concat(waiting)
