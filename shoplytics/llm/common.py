@@ -28,11 +28,15 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def labelled_rows(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """Training rows (doc_id, text, label): labelled 0 or 1 and not held out."""
+def labelled_rows(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
+    """Training rows (doc_id, text, label): labelled 0 or 1 and not held out.
+
+    At most ``most`` labels are used, those with the smallest hash of their id. With
+    that bound they can be sent to every task, and no text is shuffled.
+    """
     marks = labels.select("doc_id", F.col(label).cast("double").alias("label")).where(F.col("label").isin(0, 1))
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return texts.join(marks.where(~held_out(F.col("doc_id"))), "doc_id")
+    sample = marks.where(~held_out(F.col("doc_id"))).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(sample), "doc_id")
 
 
 def chunks(texts, max_bytes: int = 1 << 20) -> Iterator[list[bytes]]:

@@ -9,12 +9,16 @@ from __future__ import annotations
 import numpy as np
 
 
-def suffix_order(symbols: np.ndarray, depth: int | None = None) -> tuple[np.ndarray, list[np.ndarray]]:
+def suffix_order(
+    symbols: np.ndarray, depth: int | None = None, width: int = 1
+) -> tuple[np.ndarray, list[np.ndarray]]:
     """Suffix array by prefix doubling, with the ranks after each doubling.
 
     Ranks of level ``k`` compare the first ``2**k`` symbols. Only suffixes that
     still tie are sorted again. The last symbol must be unique. With ``depth``,
-    suffixes are ordered by at least their first ``depth`` symbols.
+    suffixes are ordered by at least their first ``depth`` positions. Symbols may
+    overlap: with ``width``, each stands for so many positions from its own on, and
+    level ``k`` compares ``width * 2**k``.
     """
     n = len(symbols)
     order = np.argsort(symbols, kind="stable")
@@ -24,7 +28,7 @@ def suffix_order(symbols: np.ndarray, depth: int | None = None) -> tuple[np.ndar
     start = np.maximum.accumulate(np.where(head, slots, 0))
     rank = np.empty(n, dtype=np.int64)
     rank[order] = start
-    levels, width = [rank], 1
+    levels = [rank]
     while depth is None or width < depth:
         last = np.ones(n, dtype=bool)
         last[:-1] = head[1:]
@@ -82,3 +86,16 @@ def covered(starts: np.ndarray, lengths: np.ndarray, n: int) -> np.ndarray:
     np.add.at(edge, starts, 1)
     np.add.at(edge, starts + lengths, -1)
     return np.cumsum(edge[:-1]) > 0
+
+
+def earlier_matches(order: np.ndarray, same: np.ndarray) -> np.ndarray:
+    """Sorted positions whose string also starts at a smaller position.
+
+    ``same`` tells for each place in suffix order whether the suffix there agrees
+    with the one before it for the wanted length. Places that agree form runs; the
+    previous or next smaller position within its run is a suffix's earlier match.
+    """
+    if not len(order):
+        return order
+    smallest = np.minimum.reduceat(order, np.flatnonzero(~same))
+    return np.sort(order[order > smallest[np.cumsum(~same) - 1]])
