@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplytics.llm.common import held_out, materialise, read_table
@@ -103,14 +103,14 @@ def text_statistics(text: str | None) -> list[float]:
     ]
 
 
-def with_statistics(docs: DataFrame) -> DataFrame:
-    """doc_id and the statistics of every text."""
+def with_statistics(docs: DataFrame, *more: Column) -> DataFrame:
+    """doc_id, the statistics of every text and any further columns."""
 
     @F.pandas_udf("array<double>")
     def statistics(text: pd.Series) -> pd.Series:
         return text.map(text_statistics)
 
-    return docs.select("doc_id", statistics(F.coalesce("text", F.lit(""))).alias("statistics"))
+    return docs.select("doc_id", statistics(F.coalesce("text", F.lit(""))).alias("statistics"), *more)
 
 
 def _moments(rows: DataFrame) -> dict[int, tuple[float, np.ndarray, np.ndarray]]:
@@ -183,8 +183,8 @@ def _fit_line(rows: DataFrame, model: QualityModel, rounds: int = 25) -> tuple[f
     return float(line[0]), float(line[1])
 
 
-def score_quality(statistics: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:
-    """Score documents from 0 (bad) to 1 (good) by their statistics.
+def score_quality(statistics: DataFrame, model: QualityModel, threshold: float = 0.3, *more: str) -> DataFrame:
+    """Score documents from 0 (bad) to 1 (good) by their statistics; further columns are carried along.
 
     A NULL or empty text has all statistics zero and is scored like any other.
     Every input row gives one result row.
@@ -194,7 +194,7 @@ def score_quality(statistics: DataFrame, model: QualityModel, threshold: float =
     def score(values: pd.Series) -> pd.Series:
         return pd.Series(model.score(np.stack(values)) if len(values) else [], dtype=float)
 
-    scored = statistics.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score("statistics").alias("score"))
+    scored = statistics.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score("statistics").alias("score"), *more)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
