@@ -86,13 +86,28 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, settings: WindowSettin
         .where(F.col("known") == F.size("window"))
         .select("window", "items", "rarest.offset", "rarest.word")
     )
-    first = F.col("at") - F.col("offset")
+    first = (F.col("at") - F.col("offset")).alias("first")
+    if n_windows <= settings.broadcast_windows:
+        placed = (
+            texts.select("doc_id", "text_key", "words", F.posexplode_outer("words").alias("at", "word"))
+            .join(F.broadcast(anchored), "word")
+            .select("doc_id", "text_key", "words", first, "window", "items")
+        )
+    else:
+        # The words travel one by one; only then are their texts brought back, once each.
+        places = (
+            texts.select("doc_id", "text_key", F.posexplode_outer("words").alias("at", "word"))
+            .join(anchored, "word")
+            .groupBy(F.col("doc_id").alias("place_id"), F.col("text_key").alias("place_key"))
+            .agg(F.collect_set(F.struct(first, "window", "items")).alias("places"))
+        )
+        here = F.col("doc_id").eqNullSafe(F.col("place_id")) & (F.col("text_key") == F.col("place_key"))
+        placed = texts.join(places, here).select("doc_id", "text_key", "words", F.inline("places"))
+    length = F.size("window")
     hits = (
-        texts.select("doc_id", "text_key", "words", F.posexplode_outer("words").alias("at", "word"))
-        .join(_small(anchored, n_windows, settings.broadcast_windows), "word")
-        .where((first >= 0) & (first + F.size("window") <= F.size("words")))
-        .where(F.slice("words", first + 1, F.size("window")) == F.col("window"))
-        .select("doc_id", "text_key", first.alias("first"), F.size("window").alias("length"), "items")
+        placed.where((F.col("first") >= 0) & (F.col("first") + length <= F.size("words")))
+        .where(F.slice("words", F.col("first") + 1, length) == F.col("window"))
+        .select("doc_id", "text_key", "first", length.alias("length"), "items")
     )
     per_text = hits.groupBy("doc_id", "text_key").agg(
         F.collect_set(F.struct("first", "length")).alias("spans"), F.collect_set("items").alias("items")
