@@ -5,10 +5,12 @@ Each entry point loads only the tables its report reads, with their
 declared schemas, and returns the report as a lazy DataFrame. Jobs that
 publish tables or keep streaming state write below the shared checkpoint
 folder of the session (``spark.checkpoint.dir``), in a folder of their own.
+Reports that count days back take their reference date as ``as_of``.
 """
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 import uuid
 
@@ -19,8 +21,11 @@ from shoplytics.session import checkpoint_root
 from shoplytics.sources.schemas import ITEMS, ORDERS, USERS
 from shoplytics.sources.tables import read_raw, read_table
 
-#: Reference date of the customer reports.
-AS_OF = dt.date(2026, 1, 1)
+
+
+def today() -> dt.date:
+    """The current UTC date, the reference date of the customer reports unless another is given."""
+    return dt.datetime.now(dt.timezone.utc).date()
 
 
 def _users(spark: SparkSession, location: str) -> DataFrame:
@@ -187,51 +192,57 @@ def country_sales(spark: SparkSession, location: str) -> DataFrame:
 # Customers ------------------------------------------------------------------
 
 
-def customer_metrics(spark: SparkSession, location: str) -> DataFrame:
-    return customers.customer_metrics(_orders(spark, location), _items(spark, location), AS_OF)
+def customer_metrics(spark: SparkSession, location: str, as_of: dt.date | None = None) -> DataFrame:
+    return customers.customer_metrics(_orders(spark, location), _items(spark, location), as_of or today())
 
 
-def rfm_segments(spark: SparkSession, location: str) -> DataFrame:
-    return customers.rfm_segments(customer_metrics(spark, location))
+def rfm_segments(spark: SparkSession, location: str, as_of: dt.date | None = None) -> DataFrame:
+    return customers.rfm_segments(customer_metrics(spark, location, as_of))
 
 
-def customer_360(spark: SparkSession, location: str) -> DataFrame:
+def customer_360(spark: SparkSession, location: str, as_of: dt.date | None = None) -> DataFrame:
     raw = read_raw(spark, location)
-    return customers.customer_360(raw.users, raw.orders, raw.items, AS_OF)
+    return customers.customer_360(raw.users, raw.orders, raw.items, as_of or today())
 
 
-def rfm_segment_matrix(spark: SparkSession, location: str) -> DataFrame:
-    return customers.rfm_segment_matrix(customer_360(spark, location))
+def rfm_segment_matrix(spark: SparkSession, location: str, as_of: dt.date | None = None) -> DataFrame:
+    return customers.rfm_segment_matrix(customer_360(spark, location, as_of))
 
 
-def signup_cohort_revenue(spark: SparkSession, location: str) -> DataFrame:
-    return customers.signup_cohort_revenue(customer_360(spark, location))
+def signup_cohort_revenue(spark: SparkSession, location: str, as_of: dt.date | None = None) -> DataFrame:
+    return customers.signup_cohort_revenue(customer_360(spark, location, as_of))
 
 
-def traffic_source_performance(spark: SparkSession, location: str) -> DataFrame:
+def traffic_source_performance(spark: SparkSession, location: str, as_of: dt.date | None = None) -> DataFrame:
     return customers.traffic_source_performance(
-        _users(spark, location), customer_metrics(spark, location)
+        _users(spark, location), customer_metrics(spark, location, as_of)
     )
 
 
-def top_customers(spark: SparkSession, location: str) -> DataFrame:
-    return customers.top_customers(customer_metrics(spark, location))
+def top_customers(spark: SparkSession, location: str, as_of: dt.date | None = None) -> DataFrame:
+    return customers.top_customers(customer_metrics(spark, location, as_of))
 
 
-def rfm_quintile_scores(spark: SparkSession, location: str) -> DataFrame:
-    return customers.rfm_quintile_scores(customer_metrics(spark, location))
+def rfm_quintile_scores(spark: SparkSession, location: str, as_of: dt.date | None = None) -> DataFrame:
+    return customers.rfm_quintile_scores(customer_metrics(spark, location, as_of))
 
 
-def churn_summary(spark: SparkSession, location: str) -> DataFrame:
-    return customers.churn_summary(_orders(spark, location), _items(spark, location), AS_OF)
+def churn_summary(spark: SparkSession, location: str, as_of: dt.date | None = None) -> DataFrame:
+    return customers.churn_summary(_orders(spark, location), _items(spark, location), as_of or today())
 
 
-def monthly_lost_customers(spark: SparkSession, location: str) -> DataFrame:
-    return customers.monthly_lost_customers(_orders(spark, location), AS_OF)
+def monthly_lost_customers(spark: SparkSession, location: str, as_of: dt.date | None = None) -> DataFrame:
+    return customers.monthly_lost_customers(_orders(spark, location), as_of or today())
 
 
-def rfm_segment_migration(spark: SparkSession, location: str) -> DataFrame:
-    return customers.rfm_segment_migration(_orders(spark, location), dt.date(2025, 7, 1), AS_OF)
+def rfm_segment_migration(
+    spark: SparkSession, location: str, as_of: dt.date | None = None, months: int = 6
+) -> DataFrame:
+    """Moves between the segments of ``months`` before ``as_of`` and those of ``as_of``."""
+    as_of = as_of or today()
+    year, month = divmod(as_of.year * 12 + as_of.month - 1 - months, 12)
+    before = dt.date(year, month + 1, min(as_of.day, calendar.monthrange(year, month + 1)[1]))
+    return customers.rfm_segment_migration(_orders(spark, location), before, as_of)
 
 
 def repeat_purchase_intervals(spark: SparkSession, location: str) -> DataFrame:
@@ -242,8 +253,8 @@ def first_order_cohort_retention(spark: SparkSession, location: str) -> DataFram
     return customers.first_order_cohort_retention(_orders(spark, location))
 
 
-def customer_kmeans_segments(spark: SparkSession, location: str) -> DataFrame:
-    return segmentation.customer_kmeans_segments(customer_metrics(spark, location))
+def customer_kmeans_segments(spark: SparkSession, location: str, as_of: dt.date | None = None) -> DataFrame:
+    return segmentation.customer_kmeans_segments(customer_metrics(spark, location, as_of))
 
 
 def user_identity_clusters(spark: SparkSession, location: str) -> DataFrame:
@@ -309,16 +320,16 @@ def rolling_active_customers_daily(spark: SparkSession, location: str) -> DataFr
 # Publishing -----------------------------------------------------------------
 
 
-def customer_dim_refresh(spark: SparkSession, location: str) -> DataFrame:
-    return refresh.refresh_customer_dim(read_raw(spark, location), run_folder(spark, "gold"), AS_OF)
+def customer_dim_refresh(spark: SparkSession, location: str, as_of: dt.date | None = None) -> DataFrame:
+    return refresh.refresh_customer_dim(read_raw(spark, location), run_folder(spark, "gold"), as_of or today())
 
 
 def country_sales_refresh(spark: SparkSession, location: str) -> DataFrame:
     return refresh.refresh_country_sales(read_raw(spark, location), run_folder(spark, "gold"))
 
 
-def gold_refresh(spark: SparkSession, location: str) -> DataFrame:
-    return refresh.refresh_gold(read_raw(spark, location), run_folder(spark, "gold"), AS_OF)
+def gold_refresh(spark: SparkSession, location: str, as_of: dt.date | None = None) -> DataFrame:
+    return refresh.refresh_gold(read_raw(spark, location), run_folder(spark, "gold"), as_of or today())
 
 
 # Approximate ----------------------------------------------------------------

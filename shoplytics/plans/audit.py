@@ -8,7 +8,7 @@ Column names are arguments, so the same operator audits any table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplytics.functions.exact import percent, money, round_money
@@ -107,11 +107,16 @@ def value_distribution(
 ) -> DataFrame:
     """The most common raw values and their share of all rows.
 
-    The share is taken over every row before the limit.
+    The grand total comes from the same aggregation as the counts, and only the
+    first ``n`` values and the total are put in one place.
     """
-    counts = frequency(users, column, "user_count")
-    shared = with_share(counts, "user_count", "pct_of_total", 2)
-    return top_k(shared, n, "user_count", column).select(column, "user_count", "pct_of_total")
+    counts = users.rollup(column).agg(F.count(F.lit(1)).alias("user_count"), F.grouping(column).alias("_total"))
+    first = counts.orderBy(
+        F.col("_total").desc(), F.col("user_count").desc(), F.col(column).asc_nulls_last()
+    ).limit(n + 1)
+    total = F.max(F.when(F.col("_total") == 1, F.col("user_count"))).over(Window.partitionBy())
+    shared = first.withColumn("pct_of_total", percent(F.col("user_count"), total, 2))
+    return shared.where(F.col("_total") == 0).select(column, "user_count", "pct_of_total")
 
 
 def range_profile(users: DataFrame, column: str = "age", lo: int = 0, hi: int = 120) -> DataFrame:
@@ -212,22 +217,27 @@ def timeline_anomalies(orders: DataFrame, users: DataFrame) -> DataFrame:
     """Orders whose logistics times run backwards or that predate the signup.
 
     A comparison with a NULL side never counts. An order predates the signup
-    when some user row of its buyer was created later, i.e. when the latest
-    signup time of that id is later; joining that one-row-per-id aggregate
-    keeps the order rows unmultiplied, so one aggregate pass gives all counts.
+    when some user row of its buyer was created later. That is a semi-join on the
+    raw user rows, which Spark can split for a buyer with very many orders.
     """
-    latest_signup = (
-        users.where(F.col("id").isNotNull())
-        .groupBy(F.col("id").alias("user_id"))
-        .agg(F.max("created_at").alias("_latest_signup"))
+    signups = users.select(F.col("id").alias("_id"), F.col("created_at").alias("_signup"))
+    early = orders.select("user_id", "created_at").join(
+        signups, (F.col("user_id") == F.col("_id")) & (F.col("_signup") > F.col("created_at")), "left_semi"
     )
-    flagged = orders.select("user_id", "created_at", "shipped_at", "delivered_at", "returned_at")
-    flagged = flagged.join(latest_signup, "user_id", "left")
-    return flagged.agg(
-        _count_if(F.col("shipped_at") < F.col("created_at")).alias("shipped_before_created"),
-        _count_if(F.col("delivered_at") < F.col("shipped_at")).alias("delivered_before_shipped"),
-        _count_if(F.col("returned_at") < F.col("delivered_at")).alias("returned_before_delivered"),
-        _count_if(F.col("_latest_signup") > F.col("created_at")).alias("order_before_signup"),
+    no = F.lit(False)
+    flags = orders.select(
+        (F.col("shipped_at") < F.col("created_at")).alias("shipped"),
+        (F.col("delivered_at") < F.col("shipped_at")).alias("delivered"),
+        (F.col("returned_at") < F.col("delivered_at")).alias("returned"),
+        no.alias("early"),
+    ).unionByName(
+        early.select(no.alias("shipped"), no.alias("delivered"), no.alias("returned"), F.lit(True).alias("early"))
+    )
+    return flags.agg(
+        _count_if(F.col("shipped")).alias("shipped_before_created"),
+        _count_if(F.col("delivered")).alias("delivered_before_shipped"),
+        _count_if(F.col("returned")).alias("returned_before_delivered"),
+        _count_if(F.col("early")).alias("order_before_signup"),
     )
 
 
@@ -255,12 +265,13 @@ def item_user_mismatch(items: DataFrame, orders: DataFrame) -> DataFrame:
     ).where(F.col("order_id").isNotNull() & F.col("item_user_id").isNotNull())
     od = orders.select("order_id", F.col("user_id").alias("order_user_id")).where(
         F.col("order_user_id").isNotNull()
-    ).distinct()
+    )
+    # Few rows differ, so repeats are removed after the join.
     return (
-        it.distinct()
-        .join(od, "order_id")
+        it.join(od, "order_id")
         .where(F.col("item_user_id") != F.col("order_user_id"))
         .select("item_id", "order_id", "item_user_id", "order_user_id")
+        .distinct()
     )
 
 

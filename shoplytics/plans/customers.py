@@ -34,6 +34,7 @@ from shoplytics.operators.ranking import equal_buckets, global_row_number
 from shoplytics.operators.reports import rank_rows, top_k, with_share
 from shoplytics.plans.clean import clean_users
 from shoplytics.plans.model import item_totals_by_order
+from shoplytics.session import ensure_checkpoint_dir
 
 AS_OF_DEFAULT = dt.date(2026, 1, 1)
 
@@ -52,8 +53,11 @@ def customer_metrics(
     """
     per_order = (
         orders.where(F.col("user_id").isNotNull())
-        .groupBy("order_id", "user_id")
+        # Rows that are equal in order_id are copies, so the order keeps its buyer
+        # and the join below needs no further shuffle.
+        .groupBy("order_id")
         .agg(
+            F.min("user_id").alias("user_id"),
             F.count(F.lit(1)).alias("copies"),
             F.max(F.coalesce(F.col("status") == STATUS_COMPLETE, F.lit(False))).alias("complete"),
             F.min("created_at").alias("first_at"),
@@ -150,7 +154,13 @@ def assemble_customer_360(
 ) -> DataFrame:
     """Attach buyer metrics and segments to every user row (no deduplication)."""
     people = clean_users(users, keep_null_ids=True, normalise_gender=True)
-    joined = people.join(with_segments(metrics, t), "user_id", "left")
+    # Rows without an id have no metrics; kept out of the join, they don't meet in one task.
+    known = F.col("user_id").isNotNull()
+    joined = (
+        people.where(known)
+        .join(with_segments(metrics, t), "user_id", "left")
+        .unionByName(people.where(~known), allowMissingColumns=True)
+    )
 
     def zero(name: str, cast: str) -> F.Column:
         return F.coalesce(F.col(name), F.lit(0)).cast(cast).alias(name)
@@ -417,6 +427,9 @@ def rfm_quintile_scores(metrics: DataFrame, buckets: int = 5) -> DataFrame:
         "order_count",
         F.coalesce(F.col("net_revenue"), F.lit(0.0)).alias("_value"),
     )
+    # Ranked three times, so the buyer rows are built once.
+    ensure_checkpoint_dir(buyers.sparkSession)
+    buyers = buyers.checkpoint()
 
     def score(key: str, descending: bool, name: str) -> DataFrame:
         direction = F.col(key).desc() if descending else F.col(key).asc()

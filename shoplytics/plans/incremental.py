@@ -35,8 +35,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplytics.functions.dates import days_until
+from shoplytics.functions.rules import recency_segment
 from shoplytics.plans.customers import AS_OF_DEFAULT, assemble_customer_360, customer_metrics
+from shoplytics.plans.refresh import DIM_CUSTOMERS
 from shoplytics.sources.schemas import ITEMS, ORDERS, SCHEMAS, USERS
+from shoplytics.sources.sinks import publish, read_published
 from shoplytics.sources.tables import RawTables
 
 BATCH = "batch"
@@ -111,9 +115,28 @@ def merge_batch(
     rebuilt.write.mode("overwrite").parquet(_batch_dir(f"{state_dir}/dim_log", n))
 
 
-def current_dimension(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The dimension as of the last committed batch."""
-    log = spark.read.parquet(f"{state_dir}/dim_log")
+def committed_batches(spark: SparkSession, state_dir: str) -> list[int]:
+    """Numbers of the batches whose write was completed."""
+    markers = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{state_dir}/dim_log/{BATCH}=*/_SUCCESS")
+    found = markers.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(markers)
+    return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in found or [])
+
+
+def current_dimension(spark: SparkSession, state_dir: str, as_of: dt.date | str = AS_OF_DEFAULT) -> DataFrame:
+    """The dimension as of the last committed batch, seen from ``as_of``.
+
+    Rows of a batch that was not committed are left out. Columns that depend on
+    the reference date are worked out here, since most rows were written earlier.
+    """
+    log = spark.read.parquet(f"{state_dir}/dim_log").where(F.col(BATCH).isin(committed_batches(spark, state_dir)))
+    inactive = days_until("last_order_at", as_of)
+    log = log.withColumns(
+        {
+            "days_inactive": F.coalesce(inactive, F.lit(0)).cast("bigint"),
+            "recency_segment": recency_segment(inactive),
+            "tenure_days": days_until("user_created_at", as_of),
+        }
+    )
     keyed = log.where(F.col("user_id").isNotNull())
     latest = keyed.groupBy("user_id").agg(F.max(BATCH).alias(BATCH))
     current = keyed.join(latest, ["user_id", BATCH], "left_semi")
@@ -126,7 +149,8 @@ def merge_batches(
     batches: Sequence[RawTables],
     as_of: dt.date | str = AS_OF_DEFAULT,
 ) -> DataFrame:
-    """Merge batches 1..n in order, skipping committed ones; return the dimension."""
+    """Merge batches 1..n in order, skipping committed ones; publish and return ``dim_customers``."""
     for n, batch in enumerate(batches, start=1):
         merge_batch(spark, state_dir, n, batch, as_of)
-    return current_dimension(spark, state_dir)
+    publish(current_dimension(spark, state_dir, as_of), state_dir, DIM_CUSTOMERS)
+    return read_published(spark, DIM_CUSTOMERS)

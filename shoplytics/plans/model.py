@@ -81,20 +81,29 @@ def item_base(items: DataFrame, orders: DataFrame, users: DataFrame) -> DataFram
 
 def join_validation(base: DataFrame) -> DataFrame:
     """Control totals over the item base: rows, keys, revenue and SLA means."""
-    gross = F.sum(F.col("sale_price").cast("decimal(18,2)"))
-    net = F.sum(F.col("net_revenue").cast("decimal(18,2)"))
-    return base.agg(
-        F.count(F.lit(1)).alias("total_items"),
+    # Summed per order and buyer first: the distinct counts then multiply few rows.
+    per_order = base.groupBy("order_id", "user_id").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.sum(F.col("sale_price").cast("decimal(18,2)")).alias("gross"),
+        F.sum(F.col("net_revenue").cast("decimal(18,2)")).alias("net"),
+        F.count_if(F.col("country").isNull()).alias("no_country"),
+        F.count_if(F.col("is_late")).alias("late"),
+        *(F.sum(c).alias(f"{c}_sum") for c in ("days_to_ship", "days_to_deliver")),
+        *(F.count(c).alias(f"{c}_n") for c in ("days_to_ship", "days_to_deliver")),
+    )
+    count = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    return per_order.agg(
+        count("items").alias("total_items"),
         F.count_distinct("order_id").alias("distinct_orders"),
         F.count_distinct("user_id").alias("distinct_users"),
-        gross.alias("_gross"),
-        net.alias("_net"),
-        F.count_if(F.col("country").isNull()).cast("bigint").alias("items_without_country"),
-        F.count_if(F.col("is_late")).cast("bigint").alias("late_shipments"),
-        F.sum("days_to_ship").alias("_ship_days"),
-        F.count("days_to_ship").alias("_ship_n"),
-        F.sum("days_to_deliver").alias("_deliver_days"),
-        F.count("days_to_deliver").alias("_deliver_n"),
+        F.sum("gross").alias("_gross"),
+        F.sum("net").alias("_net"),
+        count("no_country").alias("items_without_country"),
+        count("late").alias("late_shipments"),
+        F.sum("days_to_ship_sum").alias("_ship_days"),
+        F.sum("days_to_ship_n").alias("_ship_n"),
+        F.sum("days_to_deliver_sum").alias("_deliver_days"),
+        F.sum("days_to_deliver_n").alias("_deliver_n"),
     ).select(
         "total_items",
         "distinct_orders",

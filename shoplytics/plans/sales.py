@@ -203,28 +203,25 @@ def monthly_growth_calendar(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Monthly growth on a gap-free calendar: offsets are calendar months.
 
     The NULL month is left out; months without items get zero revenue and
-    counts. The calendar is generated from the first to the last month.
+    counts. Each month's row also stands for the empty months up to the next one.
     """
     measures = _monthly_measures(items, orders).where(F.col("month").isNotNull())
-    span = measures.agg(F.min("month").alias("_lo"), F.max("month").alias("_hi"))
-    calendar = span.select(
-        F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH"))).alias("month")
+    following = F.lead("month").over(Window.orderBy("month"))
+    last_empty = F.coalesce(F.add_months(following, -1), F.col("month"))
+    months = measures.withColumn("_last", last_empty).withColumn(
+        "_month", F.explode(F.sequence("month", "_last", F.expr("INTERVAL 1 MONTH")))
     )
-    present = F.col("_present")
+    present = F.col("_month") == F.col("month")
 
     def fill(name: str, zero) -> F.Column:
         return F.when(present, F.col(name)).otherwise(zero).alias(name)
 
-    filled = calendar.join(measures.withColumn("_present", F.lit(True)), "month", "left")
-    filled = filled.withColumn("_present", F.coalesce(present, F.lit(False))).select(
-        "month",
+    counts = ("order_count", "active_customers", "new_customers")
+    filled = months.select(
+        F.col("_month").alias("month"),
         fill("_g", F.lit(0).cast("decimal(18,2)")),
-        fill("gross_revenue", F.lit(0.0)),
-        fill("net_revenue", F.lit(0.0)),
-        fill("lost_revenue", F.lit(0.0)),
-        F.coalesce(F.col("order_count"), F.lit(0)).cast("bigint").alias("order_count"),
-        F.coalesce(F.col("active_customers"), F.lit(0)).cast("bigint").alias("active_customers"),
-        F.coalesce(F.col("new_customers"), F.lit(0)).cast("bigint").alias("new_customers"),
+        *(fill(c, F.lit(0.0)) for c in ("gross_revenue", "net_revenue", "lost_revenue")),
+        *(fill(c, F.lit(0).cast("bigint")) for c in counts),
     )
     return _with_growth(filled)
 
@@ -260,9 +257,11 @@ def new_vs_returning_revenue(items: DataFrame, orders: DataFrame) -> DataFrame:
     first = valid.groupBy("user_id").agg(
         F.min(F.struct("created_at", "order_id")).getField("order_id").alias("_first_order")
     )
-    flagged = valid.join(first, "user_id").select(
+    # Matched on the order, not the buyer: a very active buyer's orders stay spread out.
+    first = first.select(F.col("_first_order").alias("order_id"), F.lit(True).alias("_is_first"))
+    flagged = valid.join(first, "order_id", "left").select(
         "order_id",
-        F.when(F.col("order_id") == F.col("_first_order"), F.lit("first_order"))
+        F.when(F.col("_is_first"), F.lit("first_order"))
         .otherwise(F.lit("returning"))
         .alias("buyer_type"),
     )
@@ -444,34 +443,36 @@ def rolling_active_customers_daily(orders: DataFrame, window_days: int = 30) ->
     accumulated over the calendar give the distinct count with no per-day
     expansion of buyers.
     """
-    days = (
+    buyer_days = (
         orders.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
-        .select("user_id", utc_date("created_at").alias("day"))
+        .groupBy("user_id", utc_date("created_at").alias("day"))
+        .agg(F.count(F.lit(1)).alias("orders"))
     )
-    per_day_orders = days.groupBy("day").agg(F.count(F.lit(1)).alias("orders_on_day"))
-    buyer_days = days.distinct()
-    w = Window.partitionBy("user_id").orderBy("day")
-    covers = buyer_days.select(
-        "day",
-        F.least(
-            F.date_add("day", window_days), F.coalesce(F.lead("day").over(w), F.date_add("day", window_days))
-        ).alias("_end"),
-    )
-    starts = covers.groupBy(F.col("day")).agg(F.count(F.lit(1)).alias("_plus"))
-    ends = covers.groupBy(F.col("_end").alias("day")).agg(F.count(F.lit(1)).alias("_minus"))
-    span = per_day_orders.agg(F.min("day").alias("_lo"), F.max("day").alias("_hi"))
-    calendar = span.select(F.explode(F.sequence("_lo", "_hi")).alias("day"))
+    cover_end = F.date_add("day", window_days)
+    next_day = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
+    begins = F.struct("day", F.lit(1).alias("change"), "orders")
+    ends = F.struct(F.col("_end").alias("day"), F.lit(-1).alias("change"), F.lit(0).cast("bigint").alias("orders"))
     events = (
-        calendar.join(starts, "day", "left")
-        .join(ends, "day", "left")
-        .join(per_day_orders, "day", "left")
-    )
-    running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    delta = F.coalesce(F.col("_plus"), F.lit(0)) - F.coalesce(F.col("_minus"), F.lit(0))
-    return events.select(
+        buyer_days.withColumn("_end", F.least(cover_end, F.coalesce(next_day, cover_end)))
+        .select(F.inline(F.array(begins, ends)))
+        .groupBy("day")
+        .agg(F.sum("change").alias("change"), F.sum("orders").alias("orders"))
+    )
+    # From here on there is one row per calendar day at most.
+    by_day = Window.orderBy("day")
+    last_order_day = F.max(F.when(F.col("orders") > 0, F.col("day"))).over(Window.partitionBy())
+    totals = events.select(
         "day",
-        F.sum(delta).over(running).cast("bigint").alias("active_30d"),
-        F.coalesce(F.col("orders_on_day"), F.lit(0)).cast("bigint").alias("orders_on_day"),
+        "orders",
+        F.sum("change").over(by_day.rowsBetween(Window.unboundedPreceding, 0)).alias("active"),
+        F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), F.col("day")).alias("_until"),
+        last_order_day.alias("_last"),
+    )
+    calendar = totals.withColumn("_day", F.explode(F.sequence("day", "_until"))).where(F.col("_day") <= F.col("_last"))
+    return calendar.select(
+        F.col("_day").alias("day"),
+        F.col("active").cast("bigint").alias("active_30d"),
+        F.when(F.col("_day") == F.col("day"), F.col("orders")).otherwise(0).cast("bigint").alias("orders_on_day"),
     )
 
 

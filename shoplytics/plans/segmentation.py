@@ -2,7 +2,7 @@
 
 The fixed-threshold RFM segments cut every dimension at policy values. This
 job instead clusters buyers on the same three measures with Spark MLlib's
-distributed k-means (k-means|| initialisation, fixed seed): recency in days,
+distributed k-means (k-means|| initialisation, the best of several fixed seeds): recency in days,
 order count and net revenue, each log-scaled (``log1p`` of the value, with
 negative revenue floored at 0) and standardised so no unit dominates.
 Training and assignment run on the executors; only the k centres reach the
@@ -11,13 +11,18 @@ driver.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+import warnings
+from collections.abc import Sequence
+
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplytics.session import ensure_checkpoint_dir
+
 FEATURES = ("recency", "frequency", "monetary")
 
 
@@ -35,23 +40,42 @@ def rfm_features(metrics: DataFrame) -> DataFrame:
     )
 
 
-def customer_kmeans_segments(metrics: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
+def _best_fit(features: DataFrame, k: int, seeds: Sequence[int], max_rounds: int) -> PipelineModel:
+    """The k-means fit with the lowest cost over several starts, each run until its centres rest."""
+    stages = [
+        VectorAssembler(inputCols=list(FEATURES), outputCol="_raw"),
+        StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
+    ]
+    scaling = Pipeline(stages=stages).fit(features)
+    scaled = scaling.transform(features).select("_x")
+    fits = [
+        KMeans(featuresCol="_x", predictionCol="_cluster", k=k, seed=seed, maxIter=max_rounds).fit(scaled)
+        for seed in seeds
+    ]
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    if best.summary.numIter >= max_rounds:
+        warnings.warn(f"k-means was still moving after {max_rounds} rounds; raise max_rounds", stacklevel=2)
+    return PipelineModel([*scaling.stages, best])
+
+
+def customer_kmeans_segments(
+    metrics: DataFrame, k: int = 4, seed: int = 42, starts: int = 5, max_rounds: int = 500
+) -> DataFrame:
     """Assign every buyer to one of ``k`` k-means clusters of its RFM profile.
 
     Returns ``user_id, days_inactive, order_count, net_revenue, segment,
     distance`` where ``segment`` numbers the clusters 1..k by their mean net
     revenue (1 the highest) and ``distance`` is the buyer's Euclidean
-    distance to its centre in the standardised space.
+    distance to its centre in the standardised space. No buyers give no rows.
     """
-    features = rfm_features(metrics)
-    pipeline = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=list(FEATURES), outputCol="_raw"),
-            StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
-            KMeans(featuresCol="_x", predictionCol="_cluster", k=k, seed=seed, maxIter=50),
-        ]
-    )
-    model = pipeline.fit(features)
+    ensure_checkpoint_dir(metrics.sparkSession)
+    features = rfm_features(metrics).checkpoint()
+    if features.isEmpty():
+        return features.select(
+            "user_id", "days_inactive", "order_count", "net_revenue",
+            F.lit(0).alias("segment"), F.lit(0.0).alias("distance"),
+        )
+    model = _best_fit(features, k, range(seed, seed + starts), max_rounds)
     centres = model.stages[-1].clusterCenters()
     assigned = model.transform(features)
     # The k centres are the only model state; a k-row table is broadcast.

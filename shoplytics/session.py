@@ -49,16 +49,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and work tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    When neither is set, a folder below the SQL warehouse is used and
-    registered as the checkpoint folder, so that ``DataFrame.checkpoint``
-    works too.
+    When neither is set, a session whose tasks all run in this process uses a
+    folder below the SQL warehouse. On a cluster that could be a folder which
+    only the driver sees, so the setting is required there.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_checkpoints"
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 

@@ -35,3 +35,14 @@ def test_segments_assign_nearest_centre(spark, data_root):
     for uid, vec in zip(feats["user_id"], z):
         nearest = min(np.linalg.norm(vec - c) for c in centres.values())
         assert by_user[uid]["distance"] <= nearest + 1e-6 or abs(by_user[uid]["distance"] - nearest) < 1e-6
+
+
+def test_segments_do_not_depend_on_partitions(spark, data_root):
+    raw = read_raw(spark, os.path.join(data_root, "sf0.01"))
+    metrics = customers.customer_metrics(raw.orders, raw.items)
+    one, other = (
+        {r["user_id"]: r["segment"] for r in segmentation.customer_kmeans_segments(metrics.repartition(n)).collect()}
+        for n in (2, 7)
+    )
+    assert sum(one[u] != other[u] for u in one) <= 0.01 * len(one)
+    assert segmentation.customer_kmeans_segments(metrics.limit(0)).collect() == []

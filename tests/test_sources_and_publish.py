@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from shoplytics import jobs
 from shoplytics.plans import refresh
+from shoplytics.session import checkpoint_root
 from shoplytics.sources.schemas import USERS, USERS_SCHEMA
+from shoplytics.sources.sinks import publish, read_published
 from shoplytics.sources.tables import SchemaMismatch, conform, read_raw
 
 
@@ -23,20 +28,55 @@ def test_conform_rejects_missing_and_mistyped_columns(spark):
     assert dict(widened.dtypes)["age"] == "bigint"
 
 
-def test_gold_refresh_replaces_tables(spark, data_root, tmp_path):
+def test_gold_refresh_replaces_tables_for_every_session(spark, data_root, tmp_path):
     raw = read_raw(spark, os.path.join(data_root, "sf0.001"))
     warehouse = str(tmp_path / "gold")
     first = {r["table_name"]: r["row_count"] for r in refresh.refresh_gold(raw, warehouse).collect()}
     second = {r["table_name"]: r["row_count"] for r in refresh.refresh_gold(raw, warehouse).collect()}
     assert first == second
     assert first["dim_customers"] == raw.users.count()
-    assert spark.read.parquet(f"{warehouse}/dim_customers").count() == first["dim_customers"]
+    assert spark.newSession().table("dim_customers").count() == first["dim_customers"]
 
 
-def test_quarantine_split_adds_up(spark, data_root, tmp_path):
+def test_a_failed_write_leaves_the_old_version(spark, tmp_path):
+    publish(spark.range(3), str(tmp_path), "three_rows")
+    with pytest.raises(Exception, match="made to fail"):
+        publish(spark.range(5).select(F.raise_error(F.lit("made to fail")).alias("id")), str(tmp_path), "three_rows")
+    assert read_published(spark.newSession(), "three_rows").count() == 3
+    publish(spark.range(5), str(tmp_path), "three_rows")
+    assert read_published(spark, "three_rows").count() == 5
+
+
+def test_quarantine_keeps_raw_rows_and_names_the_reason(spark, data_root, tmp_path):
     raw = read_raw(spark, os.path.join(data_root, "odd"))
     quarantine = refresh.clean_items_with_quarantine(raw.items, str(tmp_path / "w"))
-    cleaned = spark.read.parquet(str(tmp_path / "w" / "items_clean"))
+    cleaned = read_published(spark, "items_clean")
     assert quarantine.count() + cleaned.count() == raw.items.count()
-    reasons = {r[0] for r in quarantine.select("reason").distinct().collect()}
-    assert reasons <= {"missing_order_id", "missing_user_id"}
+    no_order = F.col("order_id").isNull()
+    expected = raw.items.where(no_order | F.col("user_id").isNull()).withColumn(
+        "reason", F.when(no_order, "missing_order_id").otherwise("missing_user_id")
+    )
+    assert sorted(map(repr, quarantine.select(expected.columns).collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_cluster_needs_a_shared_checkpoint_folder():
+    def session(master):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda path: None)
+        settings = {"spark.sql.warehouse.dir": "/warehouse"}
+        return SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda key, default=None: settings.get(key, default)))
+
+    assert checkpoint_root(session("local[4]")) == "/warehouse/_checkpoints"
+    for master in ("yarn", "spark://host:7077", "local-cluster[2,1,1024]"):
+        with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+            checkpoint_root(session(master))
+
+
+def test_reports_follow_their_reference_date(spark, data_root):
+    location = os.path.join(data_root, "sf0.001")
+    days = [
+        {r["user_id"]: r["days_inactive"] for r in jobs.customer_metrics(spark, location, as_of).collect()}
+        for as_of in (dt.date(2026, 1, 1), dt.date(2026, 1, 11), None)
+    ]
+    since = (jobs.today() - dt.date(2026, 1, 1)).days
+    for user, first in days[0].items():
+        assert first is None or (days[1][user], days[2][user]) == (first + 10, first + since)
