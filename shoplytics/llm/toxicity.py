@@ -8,6 +8,7 @@ length, which makes long and short texts comparable.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.ml.linalg import SparseVector, Vectors, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.llm.common import held_out, labelled_rows, materialise, mix64, read_table
+from shoplytics.llm.common import held_out, labelled_rows, materialise, mix64, read_table, summed_counts
 
 
 @dataclass(frozen=True)
@@ -80,31 +81,14 @@ def unit_features(text: str | None, settings: NgramSettings, ratios: np.ndarray)
 
 
 def _class_counts(train: DataFrame, settings: NgramSettings) -> np.ndarray:
-    """Documents of each class (rows) that hold each n-gram (columns).
+    """Documents of each class (rows) that hold each n-gram (columns)."""
 
-    Tasks count their own documents; the partial counts are cut into slices and
-    added up per slice, so no task or transfer grows with the training rows.
-    """
-    width = 1 << 14
-
-    def count(batches):
-        totals = np.zeros((2, settings.buckets), dtype=np.int64)
+    def tally(batches: Iterator[pd.DataFrame], counts: np.ndarray) -> None:
         for batch in batches:
             for label, text in zip(batch["label"], batch["text"]):
-                totals[int(label), ngram_buckets(text, settings)] += 1
-        starts = [at for at in range(0, settings.buckets, width) if totals[:, at : at + width].any()]
-        yield pd.DataFrame({"at": starts, "counts": [totals[:, at : at + width].ravel().tolist() for at in starts]})
-
-    def add(part: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"at": part["at"].iloc[:1], "counts": [np.sum(np.stack(part["counts"]), axis=0)]})
+                counts[int(label) * settings.buckets + ngram_buckets(text, settings)] += 1
 
-    schema = "at int, counts array<long>"
-    partial = train.select("label", "text").mapInPandas(count, schema)
-    counts = np.zeros((2, settings.buckets))
-    for row in partial.groupBy("at").applyInPandas(add, schema).toLocalIterator():
-        part = np.array(row["counts"]).reshape(2, -1)
-        counts[:, row["at"] : row["at"] + part.shape[1]] = part
-    return counts
+    return summed_counts(train.select("label", "text"), tally, 2 * settings.buckets).reshape(2, -1)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: NgramSettings = NgramSettings()) -> NgramModel:
@@ -113,8 +97,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: NgramSettings = N
     Without two classes among them, every text gets the share of toxic training
     rows (one half without any).
     """
-    rows = labelled_rows(docs, labels, "toxic").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
-    train = materialise(rows.limit(settings.max_training_rows).repartition(16, "doc_id", "text"))
+    rows = labelled_rows(docs, labels, "toxic", settings.max_training_rows)
+    train = materialise(rows.repartition(16, "doc_id", "text"))
     sizes = {r["label"]: r["count"] for r in train.groupBy("label").count().collect()}
     none = np.zeros(settings.buckets, dtype=np.float32)
     if len(sizes) < 2:
