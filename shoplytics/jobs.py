@@ -268,6 +268,20 @@ def order_fact(spark: SparkSession, location: str) -> DataFrame:
     return refresh.refresh_order_fact(read_raw(spark, location), run_folder(spark, "order_fact"))
 
 
+def order_fact_by_month(spark: SparkSession, location: str) -> DataFrame:
+    raw = read_raw(spark, location)
+    return sales.order_fact_by_month(sales.order_fact(raw.orders, raw.users, raw.items))
+
+
+def revenue_bridge(spark: SparkSession, location: str) -> DataFrame:
+    raw = read_raw(spark, location)
+    return sales.revenue_bridge(raw.items, raw.orders, raw.users)
+
+
+def products_bought_together(spark: SparkSession, location: str) -> DataFrame:
+    return sales.products_bought_together(_items(spark, location))
+
+
 def monthly_growth(spark: SparkSession, location: str) -> DataFrame:
     return sales.monthly_growth(_items(spark, location), _orders(spark, location))
 
@@ -332,6 +346,10 @@ def gold_refresh(spark: SparkSession, location: str, as_of: dt.date | None = Non
     return refresh.refresh_gold(read_raw(spark, location), run_folder(spark, "gold"), as_of or today())
 
 
+def warehouse_refresh(spark: SparkSession, location: str, as_of: dt.date | None = None) -> DataFrame:
+    return refresh.refresh_warehouse(read_raw(spark, location), run_folder(spark, "warehouse"), as_of or today())
+
+
 # Approximate ----------------------------------------------------------------
 
 

@@ -10,6 +10,7 @@ a few hundred rows at most.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +34,10 @@ from shoplytics.plans.clean import clean_orders
 from shoplytics.plans.model import item_totals_by_order
 
 
+#: Tasks that share the orders of one buyer where countries are looked up.
+BUYER_SHARES = 8
+
+
 def _buyer_countries(users: DataFrame) -> DataFrame:
     """(user_id, standardised country) for every user row with both present."""
     return users.select(F.col("id").alias("user_id"), upper_trim("country").alias("country")).where(
@@ -47,17 +52,28 @@ def order_fact(
     t: Thresholds = DEFAULT_THRESHOLDS,
     excluded: tuple[str, ...] = RETURNS_AND_CANCELLATIONS,
 ) -> DataFrame:
-    """One row per clean order (and matching user row) with value and SLA.
+    """One row per clean order with its buyer's country, value and SLA.
 
-    Lost revenue is the value of returned or cancelled items, net is gross
-    minus lost; an order without items or prices has zero revenue.
+    Copies of an order count once. Of a buyer's countries, that of the latest
+    registration counts, of equally late ones the first in the alphabet. Lost
+    revenue is the value of returned or cancelled items, net is gross minus lost;
+    an order without items or prices has zero revenue.
     """
-    od = clean_orders(orders, t)
-    countries = users.select(F.col("id").alias("user_id"), upper_trim("country").alias("country")).where(
-        F.col("user_id").isNotNull()
+    od = clean_orders(orders, t).dropDuplicates(["order_id"])
+    joined = od.join(item_totals_by_order(items, excluded), "order_id", "left")
+    age = F.coalesce(-F.unix_micros("created_at"), F.lit(2**63 - 1))
+    countries = (
+        users.where(F.col("id").isNotNull())
+        .select(F.col("id").alias("user_id"), upper_trim("country").alias("country"), age.alias("age"))
+        .where(F.col("country").isNotNull())
+        .groupBy("user_id")
+        .agg(F.min(F.struct("age", "country"))["country"].alias("country"))
     )
-    totals = item_totals_by_order(items, excluded)
-    joined = od.join(countries, "user_id", "left").join(totals, "order_id", "left")
+    # The orders of one buyer are dealt over several tasks, each with a copy of the country.
+    shares = F.sequence(F.lit(0), F.lit(BUYER_SHARES - 1))
+    countries = countries.withColumn("_share", F.explode(shares))
+    joined = joined.withColumn("_share", F.pmod(F.hash("order_id"), F.lit(BUYER_SHARES)))
+    joined = joined.join(countries, ["user_id", "_share"], "left")
     gross = F.coalesce(F.col("gross"), F.lit(0))
     lost = F.coalesce(F.col("lost"), F.lit(0))
     return joined.select(
@@ -77,6 +93,114 @@ def order_fact(
     )
 
 
+def order_fact_by_month(fact: DataFrame) -> DataFrame:
+    """The order fact per order month, with growth over calendar months.
+
+    Months without orders are no rows and count as unknown, not as zero. Orders
+    without a time form a row of their own without growth.
+    """
+    total = lambda c: F.sum(F.col(c).cast("decimal(18,2)"))
+    monthly = fact.groupBy(utc_month("order_created_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("order_count"),
+        *(total(f"{c}_revenue").alias(f"_{c}") for c in ("gross", "net", "lost")),
+    )
+    # One row per month: the windows stay small however many orders there are.
+    number = F.year("month") * 12 + F.month("month")
+    w = Window.partitionBy(F.col("month").isNull()).orderBy(number)
+    dated = F.col("month").isNotNull()
+    before = lambda months: F.when(dated, F.sum("_gross").over(w.rangeBetween(-months, -months)))
+    recent = w.rangeBetween(-2, 0)
+    mean = exact_mean(F.sum("_gross").over(recent), F.count("_gross").over(recent), 2)
+    return monthly.select(
+        "month",
+        "order_count",
+        *(round_money(f"_{c}").alias(f"{c}_revenue") for c in ("gross", "net", "lost")),
+        before(1).cast("double").alias("prev_month_revenue"),
+        growth_pct("_gross", before(1), 1).alias("mom_pct"),
+        before(12).cast("double").alias("prev_year_revenue"),
+        growth_pct("_gross", before(12), 1).alias("yoy_pct"),
+        F.when(dated, mean).alias("moving_avg_3m"),
+    )
+
+
+BRIDGE = (
+    "repeated_row", "no_order_id", "unknown_order", "no_buyer", "unregistered_buyer", "returned", "cancelled", "net",
+)
+
+
+def revenue_bridge(items: DataFrame, orders: DataFrame, users: DataFrame) -> DataFrame:
+    """Raw item revenue, broken down into each cause of loss and the net revenue of registered buyers.
+
+    Every item row counts in the first category that fits it; all categories appear.
+    """
+    price = money("sale_price")
+    once = items.groupBy("id").agg(
+        F.count(F.lit(1)).alias("copies"),
+        *(F.first(c).alias(c) for c in ("order_id", "status")),
+        F.first(price).alias("price"),
+    )
+    known = orders.groupBy("order_id").agg(F.first("user_id").alias("buyer"))
+    registered = (
+        known.join(users.select(F.col("id").alias("buyer")), "buyer", "left_semi")
+        .select("order_id", F.lit(True).alias("registered"))
+    )
+    known = known.join(registered, "order_id", "left").withColumn("found", F.lit(True))
+    rows = once.join(known, "order_id", "left")
+    category = (
+        F.when(F.col("order_id").isNull(), "no_order_id")
+        .when(F.col("found").isNull(), "unknown_order")
+        .when(F.col("buyer").isNull(), "no_buyer")
+        .when(F.col("registered").isNull(), "unregistered_buyer")
+        .when(F.col("status") == STATUS_RETURNED, "returned")
+        .when(F.col("status") == STATUS_CANCELLED, "cancelled")
+        .otherwise("net")
+    )
+    part = lambda name, n: F.struct(
+        name.alias("category"), n.cast("bigint").alias("n"), (F.col("price") * n).cast("decimal(28,6)").alias("value")
+    )
+    first, others = part(category, F.lit(1)), part(F.lit(BRIDGE[0]), F.col("copies") - 1)
+    # A row of zeros for each category keeps those without items in the result.
+    zero = [(c, 0, Decimal(0)) for c in BRIDGE]
+    none = items.sparkSession.createDataFrame(zero, "category string, n bigint, value decimal(28,6)")
+    totals = (
+        rows.select(F.inline(F.array(first, others)))
+        .unionByName(none)
+        .groupBy("category")
+        .agg(F.sum("n").alias("item_rows"), F.sum("value").alias("_revenue"))
+    )
+    step = F.array_position(F.array(*map(F.lit, BRIDGE)), F.col("category"))
+    return totals.select(step.cast("bigint").alias("step"), "category", "item_rows", round_money("_revenue").alias("revenue"))
+
+
+def products_bought_together(items: DataFrame, min_orders: int = 2) -> DataFrame:
+    """Pairs of products in at least ``min_orders`` baskets, and their lift over chance.
+
+    A basket is the set of products of an order. Products in fewer baskets are
+    left out before pairs are formed.
+    """
+    baskets = items.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull()).select(
+        "order_id", "product_id"
+    ).distinct()
+    sizes = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders)
+    total = baskets.select(F.count_distinct("order_id").alias("baskets"))
+    frequent = baskets.join(sizes, "product_id")
+    side = lambda x: frequent.select(
+        "order_id", F.col("product_id").alias(f"product_{x}"), F.col("orders").alias(f"orders_{x}")
+    )
+    pairs = (
+        side("a").join(side("b"), "order_id")
+        .where(F.col("product_a") < F.col("product_b"))
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("orders_together"), F.first("orders_a").alias("orders_a"), F.first("orders_b").alias("orders_b"))
+        .where(F.col("orders_together") >= min_orders)
+    )
+    lift = F.col("orders_together") * F.col("baskets") / (F.col("orders_a") * F.col("orders_b"))
+    # One row with the number of baskets goes to every task.
+    return pairs.join(F.broadcast(total)).select(
+        "product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.cast("double").alias("lift")
+    )
+
+
 def _item_order_rows(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Items with an order id, summed per (order id, item month), left-joined to orders.
 
@@ -485,9 +609,12 @@ __all__ = [
     "monthly_growth_calendar",
     "new_vs_returning_revenue",
     "order_fact",
+    "order_fact_by_month",
     "order_value_by_month",
     "product_revenue_ranking",
+    "products_bought_together",
     "returns_by_country",
+    "revenue_bridge",
     "rolling_active_customers_daily",
     "status_mix_by_month",
 ]

@@ -14,7 +14,7 @@ from shoplytics.plans import refresh
 from shoplytics.session import checkpoint_root
 from shoplytics.sources.schemas import USERS, USERS_SCHEMA
 from shoplytics.sources.sinks import publish, read_published
-from shoplytics.sources.tables import SchemaMismatch, conform, read_raw
+from shoplytics.sources.tables import RawTables, SchemaMismatch, conform, read_raw
 
 
 def test_conform_rejects_missing_and_mistyped_columns(spark):
@@ -80,3 +80,13 @@ def test_reports_follow_their_reference_date(spark, data_root):
     since = (jobs.today() - dt.date(2026, 1, 1)).days
     for user, first in days[0].items():
         assert first is None or (days[1][user], days[2][user]) == (first + 10, first + since)
+
+
+def test_warehouse_refresh_replaces_all_tables_or_none(spark, data_root, tmp_path):
+    raw = read_raw(spark, os.path.join(data_root, "odd"))
+    first = {r["table_name"]: r["row_count"] for r in refresh.refresh_warehouse(raw, str(tmp_path)).collect()}
+    assert len(first) == 8 and first["silver_users"] < first["dim_customers"] == raw.users.count()
+    broken = raw.items.withColumn("sale_price", F.raise_error(F.lit("made to fail")).cast("double"))
+    with pytest.raises(Exception, match="made to fail"):
+        refresh.refresh_warehouse(RawTables(raw.users.limit(1), raw.orders, broken), str(tmp_path))
+    assert {name: spark.newSession().table(name).count() for name in first} == first
