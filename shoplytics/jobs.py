@@ -245,6 +245,16 @@ def rfm_segment_migration(
     return customers.rfm_segment_migration(_orders(spark, location), before, as_of)
 
 
+def golden_customer_records(spark: SparkSession, location: str, as_of: dt.date | None = None) -> DataFrame:
+    raw = read_raw(spark, location)
+    fact = sales.order_fact(raw.orders, raw.users, raw.items)
+    return customers.golden_customer_records(raw.users, fact, as_of or today())
+
+
+def monthly_customer_flow(spark: SparkSession, location: str, as_of: dt.date | None = None) -> DataFrame:
+    return customers.monthly_customer_flow(_orders(spark, location), as_of or today())
+
+
 def repeat_purchase_intervals(spark: SparkSession, location: str) -> DataFrame:
     return customers.repeat_purchase_intervals(_orders(spark, location))
 

@@ -28,7 +28,7 @@ from shoplytics.functions.rules import (
     recency_segment,
     value_segment,
 )
-from shoplytics.functions.text import lower_trim
+from shoplytics.functions.text import lower_trim, upper_trim
 from shoplytics.operators.graph import bipartite_components, component_sizes
 from shoplytics.operators.ranking import equal_buckets, global_row_number
 from shoplytics.operators.reports import rank_rows, top_k, with_share
@@ -458,6 +458,8 @@ __all__ = [
     "customer_360",
     "customer_metrics",
     "first_order_cohort_retention",
+    "golden_customer_records",
+    "monthly_customer_flow",
     "monthly_lost_customers",
     "repeat_purchase_intervals",
     "rfm_quintile_scores",
@@ -484,3 +486,104 @@ def user_identity_clusters(users: DataFrame) -> DataFrame:
     return component_sizes(labels, "cluster_id", "cluster_size").select(
         "user_id", "cluster_id", F.col("cluster_size").cast("bigint").alias("cluster_size")
     )
+
+
+def golden_customer_records(
+    users: DataFrame, fact: DataFrame, as_of: dt.date | str = AS_OF_DEFAULT, t: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """One record per real customer: accounts that share an e-mail are one.
+
+    ``fact`` is the order fact. Each detail is the newest known one of all the
+    customer's registrations, of equally new ones the first in the alphabet. Orders
+    are valued over all accounts.
+    """
+    accounts = user_identity_clusters(users).select("user_id", F.col("cluster_id").alias("customer_id"))
+    details = {
+        "email": lower_trim("email"), "first_name": F.col("first_name"),
+        "last_name": F.col("last_name"), "country": upper_trim("country"),
+    }
+    age = F.coalesce(-F.unix_micros("created_at"), F.lit(2**63 - 1))
+    rows = users.select(F.col("id").alias("user_id"), age.alias("_age"), *(c.alias(n) for n, c in details.items()))
+    newest = lambda n: F.min(F.when(F.col(n).isNotNull(), F.struct("_age", n)))[n].alias(n)
+    people = rows.join(accounts, "user_id").groupBy("customer_id").agg(
+        F.count_distinct("user_id").alias("account_count"), *map(newest, details)
+    )
+    # Summed per account first, so that a very active one is a single row in the join.
+    orders = (
+        fact.groupBy("user_id")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.max("order_created_at").alias("last"),
+            F.sum(F.col("net_revenue").cast("decimal(18,2)")).alias("net"),
+        )
+        .join(accounts, "user_id")
+        .groupBy("customer_id")
+        .agg(F.sum("n").alias("n"), F.max("last").alias("last_order_at"), F.sum("net").alias("net"))
+    )
+    count, revenue = F.coalesce(F.col("n"), F.lit(0)), F.coalesce(round_money("net"), F.lit(0.0))
+    valued = people.join(orders, "customer_id", "left").select(
+        "customer_id", "account_count", *details, count.alias("order_count"), "last_order_at", revenue.alias("net_revenue")
+    )
+    label = lambda segment, name: F.when(F.col("order_count") > 0, segment).otherwise(NO_PURCHASE).alias(name)
+    return valued.select(
+        "*",
+        label(recency_segment(days_until("last_order_at", as_of), t), "recency_segment"),
+        label(frequency_segment("order_count", t), "frequency_segment"),
+        label(value_segment("net_revenue", t), "value_segment"),
+    )
+
+
+def monthly_customer_flow(
+    orders: DataFrame, as_of: dt.date | str = AS_OF_DEFAULT, churn_days: int = 90
+) -> DataFrame:
+    """Customers gained, won back and lost per month, and the churn rate.
+
+    A customer is active for ``churn_days`` days after each order. What counts is
+    who is active at the end of a month, so each customer's orders are reduced to
+    spans of such months; their first and last months are the gains and losses.
+    Months run from the first order to the last month that ends before ``as_of``.
+    """
+    day = utc_date("created_at")
+    days = orders.where(F.col("user_id").isNotNull() & (day < date_literal(as_of))).select("user_id", day.alias("day")).distinct()
+    number = lambda d: F.year(d) * 12 + F.month(d) - 1
+    cover = F.date_add("day", churn_days)
+    # The last month whose final day the order still covers.
+    until = F.when(cover == F.last_day(cover), number(cover)).otherwise(number(cover) - 1)
+    months = days.groupBy("user_id", number("day").alias("begin")).agg(F.max(until).alias("end"))
+    by_user = Window.partitionBy("user_id").orderBy("begin")
+    covered = F.max("end").over(by_user.rowsBetween(Window.unboundedPreceding, -1))
+    following = F.lead("begin").over(by_user)
+    marks = months.select(
+        "begin", "end", covered.alias("covered"), following.alias("following"),
+    )
+    new = F.col("covered").isNull()
+    back = F.col("covered") + 1 < F.col("begin")
+    lost = F.col("following").isNull() | (F.col("end") + 1 < F.col("following"))
+    one = lambda condition: F.coalesce(condition, F.lit(False)).cast("bigint")
+    begins = F.struct(F.col("begin").alias("n"), one(new).alias("new"), one(back).alias("back"), F.lit(0).cast("bigint").alias("lost"))
+    zero = F.lit(0).cast("bigint")
+    ends = F.struct((F.col("end") + 1).alias("n"), zero.alias("new"), zero.alias("back"), one(lost).alias("lost"))
+    flows = marks.select(F.inline(F.array(begins, ends))).groupBy("n").agg(*(F.sum(c).alias(c) for c in ("new", "back", "lost")))
+
+    # One row per month from here on.
+    last = number(date_literal(as_of)) - 1
+    by_month = Window.orderBy("n")
+    until_next = F.least(F.coalesce(F.lead("n").over(by_month) - 1, last), last)
+    closing = F.sum(F.col("new") + F.col("back") - F.col("lost")).over(by_month.rowsBetween(Window.unboundedPreceding, 0))
+    spread = (
+        flows.select("*", closing.alias("closing"), until_next.alias("until"))
+        .where(F.col("n") <= last)
+        .withColumn("at", F.explode(F.sequence("n", "until")))
+    )
+    here = F.col("at") == F.col("n")
+    flow = lambda c: F.when(here, F.col(c)).otherwise(0)
+    opening = F.col("closing") - flow("new") - flow("back") + flow("lost")
+    return spread.select(
+        F.make_date((F.col("at") / 12).cast("int"), F.col("at") % 12 + 1, F.lit(1)).alias("month"),
+        opening.alias("opening_customers"),
+        flow("new").alias("new_customers"),
+        flow("back").alias("won_back_customers"),
+        flow("lost").alias("lost_customers"),
+        F.col("closing").alias("closing_customers"),
+        F.when(opening > 0, percent(flow("lost"), opening, 1)).alias("churn_pct"),
+    )
