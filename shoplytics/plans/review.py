@@ -54,8 +54,14 @@ def audit_summary(raw: RawTables) -> DataFrame:
     u, o, i = raw.users, raw.orders, raw.items
     per_order = lambda df: audit.frequency(df.where(F.col("order_id").isNotNull()), "order_id", "n")
     parts = [
-        _long(per_order(o).agg(F.max("n").alias("most_rows"), F.count_if(F.col("n") > 1).alias("repeated_orders")), "order_grain"),
-        _long(per_order(i).agg(F.max("n").alias("most_items"), F.count_if(F.col("n") > 1).alias("orders_with_several_items")), "item_grain"),
+        _long(
+            per_order(o).agg(F.max("n").alias("most_rows"), F.count_if(F.col("n") > 1).alias("repeated_orders")),
+            "order_grain",
+        ),
+        _long(
+            per_order(i).agg(F.max("n").alias("most_items"), F.count_if(F.col("n") > 1).alias("orders_with_several_items")),
+            "item_grain",
+        ),
         _long(
             audit.frequency(u, "country", "n").agg(F.count(F.lit(1)).alias("spellings"), F.max("n").alias("most_users")),
             "country_distribution",

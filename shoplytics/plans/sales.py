@@ -9,7 +9,6 @@ a few hundred rows at most.
 
 from __future__ import annotations
 
-import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import numpy as np
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from shoplytics.plans import customers, segmentation
