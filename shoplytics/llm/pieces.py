@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
-from shoplytics.llm.common import read_table
+from shoplytics.llm.common import chunks, read_table
 
 MARK = "▁"
 BYTE_PAIR = 2
@@ -51,21 +51,21 @@ class PieceModel:
         self.bytes = {int(p.piece[1:-1], 16): i for i, p in enumerate(proto.pieces) if p.type == BYTE}
         self.texts = [p.piece for p in proto.pieces]
         self.raw = [self._raw(p) for p in proto.pieces]
-        self.possible: dict[tuple[int, int], bool] = {}
+        self.possible: dict[int, bool] = {}
         alphabet = set().union(*self.ids)
         alone = "".join(c for c in "\n\t\r" if c not in alphabet)
         if any(MARK in p.lstrip(MARK) for p in self.ids):
             raise ValueError("the model has pieces that cross words")
         self.word = re.compile(rf"[{alone}]|{MARK}*[^{MARK}{alone}]+|{MARK}+" if alone else rf"{MARK}*[^{MARK}]+|{MARK}+")
-        # Pieces by their characters from the last to the first: node = [id or -1, next nodes].
-        self.endings: list = [-1, {}]
+        # Pieces by their characters from the last to the first; "" leads to the id of a whole piece.
+        self.endings: dict = {}
         self.borders: dict[int, tuple[list, list]] = {}
         for piece, i in self.ids.items():
             if self._grow(piece, i):
                 node = self.endings
                 for c in reversed(piece):
-                    node = node[1].setdefault(c, [-1, {}])
-                node[0] = i
+                    node = node.setdefault(c, {})
+                node[""] = i
 
     @staticmethod
     def _raw(piece) -> bytes:
@@ -118,7 +118,7 @@ class PieceModel:
                 j += 1
             else:
                 break
-        self.possible[left, right] = apart
+        self.possible[left << 20 | right] = apart
         return apart
 
     def _fallback(self, char: str) -> tuple[int, ...]:
@@ -129,38 +129,52 @@ class PieceModel:
         """Ids of every distinct word; the words come back in sorted order."""
         # For every prefix, its last piece (-1: a character without a piece) and where that begins.
         last, begin = [-1], [0]
-        possible, follows = self.possible, self._follows
+        possible, endings = self.possible, self.endings
         previous = ""
         for word in sorted(words):
-            shared = len(os.path.commonprefix((previous, word)))
+            shared, most = 0, min(len(previous), len(word))
+            while shared < most and previous[shared] == word[shared]:
+                shared += 1
             del last[shared + 1 :], begin[shared + 1 :]
             for end in range(shared, len(word)):
-                node, at, options = self.endings, end, []
-                while at >= 0 and (node := node[1].get(word[at])) is not None:
-                    if node[0] >= 0:
-                        options.append((node[0], at))
+                node, at, options = endings, end, []
+                while at >= 0 and (node := node.get(word[at])):
+                    if "" in node:
+                        options.append((node[""], at))
                     at -= 1
-                for piece, at in reversed(options):
-                    step = last[at], piece
-                    if step[0] < 0 or (possible[step] if step in possible else follows(*step)):
-                        last.append(piece)
-                        begin.append(at)
+                # The longest piece that may follow the best path to its beginning.
+                while options:
+                    piece, at = options.pop()
+                    before = last[at]
+                    if before < 0 or ((step := before << 20 | piece) in possible and possible[step]) or (
+                        step not in possible and self._follows(before, piece)
+                    ):
                         break
                 else:
-                    last.append(-1)
-                    begin.append(end)
+                    piece, at = -1, end
+                last.append(piece)
+                begin.append(at)
             ids, end = [], len(word)
             while end:
-                ids.append((last[end],) if last[end] >= 0 else self._fallback(word[end - 1]))
+                piece = last[end]
+                if piece >= 0:
+                    ids.append(piece)
+                else:
+                    ids.extend(reversed(self._fallback(word[end - 1])))
                 end = begin[end]
+            ids.reverse()
             previous = word
-            yield word, tuple(itertools.chain.from_iterable(reversed(ids)))
+            yield word, tuple(ids)
 
     def split(self, text: str) -> list[str]:
         """Marked words of a text."""
         marked = text.replace(" ", MARK)
         return self.word.findall(MARK + marked if self.dummy_prefix and marked else marked)
 
+    def keeps(self, text: str, ids: np.ndarray) -> bool:
+        """Whether the ids of a text decode to it: only the mark itself and characters without bytes are lost."""
+        return MARK not in text and (len(self.bytes) == 256 or self.unknown not in ids)
+
     def decode(self, ids) -> str:
         """The text that ids stand for."""
         data = b"".join(map(self.raw.__getitem__, ids))
@@ -182,36 +196,35 @@ def _encode_all(model: PieceModel, texts: list[str], known: dict[str, tuple[int,
         yield np.fromiter(itertools.chain.from_iterable(map(known.__getitem__, words)), np.int32)
 
 
-def encode_texts(docs: DataFrame, model_file: str, run_chars: int = 2_000_000, remembered: int = 300_000) -> DataFrame:
-    """Add the piece ids of every whole text as ``pieces``.
+def encode_texts(docs: DataFrame, model_file: str, run_chars: int = 1_000_000, remembered: int = 150_000) -> DataFrame:
+    """Add the piece ids of every whole text as ``pieces``, and as ``exact`` whether they decode to it.
 
     The driver reads the model file and hands it to the tasks. A NULL or empty
     text has no pieces. Words are encoded in runs of texts of ``run_chars``;
-    up to ``remembered`` words are kept from one run to the next. An existing
-    column ``pieces`` is replaced; all others stay.
+    up to ``remembered`` words are kept from one run to the next. Existing columns
+    of these two names are replaced; all others stay.
     """
     with open(model_file, "rb") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
 
-    @F.pandas_udf("array<int>")
-    def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("pieces array<int>, exact boolean")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model, known = load_model(shared.value), {}
         for texts in batches:
-            ids: list[np.ndarray] = []
-            run: list[str] = []
-            waiting = 0
-            for text in itertools.chain(texts, [None]):
-                if waiting >= run_chars or (len(ids) + len(run) == len(texts) and run):
-                    if len(known) > remembered:
-                        known.clear()
-                    ids.extend(_encode_all(model, run, known))
-                    run, waiting = [], 0
-                if len(ids) + len(run) < len(texts):
-                    run.append(text if isinstance(text, str) else "")
-                    waiting += len(run[-1])
-            yield pd.Series(ids, dtype=object)
-
-    return docs.withColumn("pieces", pieces("text"))
+            for data in chunks(texts, run_chars):
+                run = [d.decode("utf-8", "surrogatepass") for d in data]
+                if len(known) > remembered:
+                    known.clear()
+                if len(model.possible) > 4 * remembered:
+                    model.possible.clear()
+                ids = list(_encode_all(model, run, known))
+                exact = [model.keeps(text, pieces) for text, pieces in zip(run, ids)]
+                # Results leave run by run, so that only one run's are held.
+                yield pd.DataFrame({"pieces": pd.Series(ids, dtype=object), "exact": exact})
+
+    # One struct, taken apart afterwards, so that Spark runs the function once.
+    encoded = docs.withColumn("encoded", encode("text"))
+    return encoded.withColumns({"pieces": F.col("encoded.pieces"), "exact": F.col("encoded.exact")}).drop("encoded")
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -239,9 +252,5 @@ def default_model() -> str:
 
 def document_pieces(spark: SparkSession, location: str) -> DataFrame:
     """Piece ids of every document, and whether they decode to its very text."""
-    model_file = default_model()
-    docs = read_table(spark, location, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    both = decode_pieces(encode_texts(docs, model_file), model_file)
-    return both.select(
-        "doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", (F.col("text") == F.col("decoded")).alias("exact")
-    )
+    encoded = encode_texts(read_table(spark, location, "documents").select("doc_id", "text"), default_model())
+    return encoded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", "exact")
