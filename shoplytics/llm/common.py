@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,6 +24,16 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write a large result as a Parquet table in the shared checkpoint folder and read it from there.
+
+    It takes a fraction of the room of a checkpoint. The table stays until the folder is cleared.
+    """
+    path = f"{ensure_checkpoint_dir(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def held_out(doc_id: Column) -> Column:
     """One document in five, by a checksum of its id, never takes part in training."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
@@ -110,3 +121,19 @@ def sorted_groups(batches: Iterator[pd.DataFrame], by: str) -> Iterator[pd.DataF
                 waiting = []
     if waiting:
         yield pd.concat(waiting)
+
+
+def whole_groups(batches: Iterator[pd.DataFrame], by: str) -> Iterator[pd.DataFrame]:
+    """Batches that are sorted by ``by``, cut so that no group is spread over two of them."""
+    waiting: list[pd.DataFrame] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        value = batch[by].to_numpy()
+        last = int(np.searchsorted(value, value[-1]))
+        if last or (waiting and waiting[-1][by].iloc[-1] != value[0]):
+            yield pd.concat([*waiting, batch.iloc[:last]])
+            waiting = []
+        waiting.append(batch.iloc[last:])
+    if waiting:
+        yield pd.concat(waiting)

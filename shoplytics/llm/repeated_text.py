@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.llm.common import chunks, materialise, mix64, read_table, sorted_groups, summed_counts
+from shoplytics.llm.common import chunks, mix64, read_table, sorted_groups, stored, summed_counts
 from shoplytics.llm.suffixes import covered, earlier_matches, suffix_order
 
 PIECE = 1 << 20
@@ -32,6 +32,23 @@ FACTOR = 0x9E3779B97F4A7C15
 DOCUMENT = ["doc", "version"]
 
 
+def pack(version: np.ndarray, first: np.ndarray, last: np.ndarray, settled: np.ndarray) -> np.ndarray:
+    """One number for where a segment lies in its document, in the same order; negative if settled.
+
+    Segments are by far the most rows that are shuffled, and columns cost more there than bits.
+    """
+    place = version.astype(np.int64) << 48 | first.astype(np.int64) << 8 | (last - first)
+    return np.where(settled, ~place, place)
+
+
+def unpack(place: np.ndarray) -> dict[str, np.ndarray]:
+    """The columns that went into ``pack``."""
+    settled = place < 0
+    place = np.where(settled, ~place, place)
+    first = place >> 8 & (1 << 40) - 1
+    return {"version": place >> 48, "first": first, "last": first + (place & 255), "settled": settled}
+
+
 @dataclass(frozen=True)
 class RepeatSettings:
     """Bytes of a repeated string and of an anchor, and counters that tell common anchors from others.
@@ -151,13 +168,13 @@ def _anchored(docs: DataFrame, settings: RepeatSettings) -> DataFrame:
                 found[column] = batch[column].to_numpy()[found["row"]]
             found = found.sort_values(["anchor", "content", "doc", "version", "first"])
             same = (found["anchor"].diff() == 0) & (found["content"].diff() == 0)
-            found["settled"] = same
+            found["place"] = pack(*(found[c].to_numpy() for c in ("version", "first", "last")), same.to_numpy())
             # Settled segments need not meet the others, so they are dealt out evenly.
             spread = mix64((found["doc"].to_numpy() ^ (found["first"].to_numpy() << 40)).view(np.uint64)).view(np.int64)
             found["anchor"] = np.where(same, spread, found["anchor"])
-            yield found[[*DOCUMENT, "first", "last", "anchor", "content", "settled"]]
+            yield found[["doc", "place", "anchor", "content"]]
 
-    return docs.mapInPandas(cut, "doc long, version short, first int, last int, anchor long, content int, settled boolean")
+    return docs.mapInPandas(cut, "doc long, place long, anchor long, content int")
 
 
 def _met(segments: DataFrame) -> DataFrame:
@@ -169,9 +186,10 @@ def _met(segments: DataFrame) -> DataFrame:
         new = new_anchor | np.append(True, content[1:] != content[:-1])
         group = np.cumsum(new_anchor) - 1
         several = np.bincount(group, weights=new)[group] > 1
-        later = ~new | found["settled"].to_numpy()
+        parts = unpack(found["place"].to_numpy())
+        later = ~new | parts.pop("settled")
         keep = later | several
-        return found.assign(open=~later)[keep][[*DOCUMENT, "first", "last", "anchor", "open"]]
+        return found.assign(open=~later, **parts)[keep][[*DOCUMENT, "first", "last", "anchor", "open"]]
 
     def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting: list[pd.DataFrame] = []
@@ -187,7 +205,7 @@ def _met(segments: DataFrame) -> DataFrame:
         if waiting:
             yield settle(pd.concat(waiting))
 
-    ordered = segments.repartition("anchor").sortWithinPartitions("anchor", "content", "doc", "version", "first")
+    ordered = segments.repartition("anchor").sortWithinPartitions("anchor", "content", "doc", "place")
     return ordered.mapInPandas(meet, "doc long, version short, first int, last int, anchor long, open boolean")
 
 
@@ -269,7 +287,7 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
         F.pmod(F.xxhash64(text), F.lit(1 << 15)).cast("short").alias("version"), text.alias("text"),
     )
     unique = texts.select(*DOCUMENT, "text")
-    met = materialise(_met(_anchored(unique, settings)))
+    met = stored(_met(_anchored(unique, settings)))
     spans = met.where("not open").select(*DOCUMENT, "first", "last").union(_edges(unique, met, settings))
     per_document = spans.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
