@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.llm.common import materialise, mix64, read_table, sorted_groups, summed_counts
+from shoplytics.llm.common import materialise, mix64, read_table, summed_counts, whole_groups
 from shoplytics.operators.graph import bipartite_components
 
 
@@ -39,7 +39,7 @@ class JoinSettings:
 
     words: int = 5
     percent: int = 80
-    counters: int = 1 << 18
+    counters: int = 1 << 20
     bits: int = 1024
     tile_rows: int = 1000
 
@@ -48,8 +48,8 @@ class JoinSettings:
         return F.floor(F.log(size) / math.log(100 / self.percent) + 1e-9)
 
 
-def shingle_set(text: str | None, words: int) -> np.ndarray:
-    """Sorted distinct hashes of the word n-grams of a whole text.
+def shingles_of(text: str | None, words: int) -> np.ndarray:
+    """Hashes of the word n-grams of a whole text, in text order.
 
     A text with fewer words has one n-gram, all of it; one without words has none.
     """
@@ -61,7 +61,12 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     shingles = np.full(len(found) - length + 1, length, dtype=np.uint64)
     for k in range(length):
         shingles = shingles * np.uint64(0x100000001B3) + mix64(hashes[k : k + len(shingles)])
-    return np.unique(mix64(shingles))
+    return mix64(shingles)
+
+
+def shingle_set(text: str | None, words: int) -> np.ndarray:
+    """Sorted distinct hashes of the word n-grams of a whole text."""
+    return np.unique(shingles_of(text, words))
 
 
 def _signatures(docs: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -69,20 +74,20 @@ def _signatures(docs: DataFrame, settings: JoinSettings) -> DataFrame:
 
     def tally(batches: Iterator[pd.DataFrame], counts: np.ndarray) -> None:
         for batch in batches:
-            for text in batch["text"]:
-                at = shingle_set(text, settings.words) % np.uint64(len(counts))
-                np.add.at(counts, at.astype(np.int64), 1)
+            for begin in range(0, len(batch), 1000):
+                found = np.concatenate([shingles_of(t, settings.words) for t in batch["text"].iloc[begin : begin + 1000]])
+                np.add.at(counts, (found % np.uint64(len(counts))).astype(np.int64), 1)
 
     counts = summed_counts(docs.select("text"), tally, settings.counters)
     # N-grams that are no more common than the average counter come first, in the order of their hashes.
-    level = np.log2(np.maximum(counts / max(counts.mean(), 1.0), 1.0)).astype(np.uint64)
+    level = np.minimum(2 * np.log2(np.maximum(counts / max(counts.mean(), 1.0), 1.0)), 63).astype(np.uint8)
     shared = docs.sparkSession.sparkContext.broadcast(level)
 
     def sign(text: str | None) -> tuple:
         shingles = shingle_set(text, settings.words)
         n = len(shingles)
         bits = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % settings.bits, minlength=settings.bits) & 1
-        rank = shared.value[(shingles % np.uint64(settings.counters)).astype(np.int64)] << np.uint64(58)
+        rank = shared.value[(shingles % np.uint64(settings.counters)).astype(np.int64)].astype(np.uint64) << np.uint64(58)
         order = np.argsort(rank | (shingles >> np.uint64(6)))
         prefix = shingles[order[: n - (settings.percent * n + 99) // 100 + 1 if n else 0]]
         whole = xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
@@ -90,17 +95,21 @@ def _signatures(docs: DataFrame, settings: JoinSettings) -> DataFrame:
 
     @F.pandas_udf("size long, class long, bits binary, prefix array<long>")
     def signature(text: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([sign(t) for t in text], columns=["size", "class", "bits", "prefix"])
+        signed = pd.DataFrame([sign(t) for t in text], columns=["size", "class", "bits", "prefix"])
+        # Of equal sets in a batch, one prefix will do; a large group of copies then stays small.
+        copy = signed["class"].duplicated()
+        signed.loc[copy, "prefix"] = signed.loc[copy, "prefix"].map(lambda prefix: prefix[:0])
+        return signed
 
     signed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), signature("text").alias("s"))
     return signed.select("doc_id", "text_key", "s.*")
 
 
-def _with_hubs(classes: DataFrame) -> DataFrame:
+def _with_hubs(signed: DataFrame) -> DataFrame:
     """(token, hub, class) for every prefix n-gram that several classes share; the hub is its smallest class."""
 
     def stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last_token, last_hub = None, 0
+        last_token, last_hub, last_member = None, 0, 0
         for batch in batches:
             token, member = batch["token"].to_numpy(), batch["class"].to_numpy()
             if not len(token):
@@ -110,11 +119,13 @@ def _with_hubs(classes: DataFrame) -> DataFrame:
             hub = member[np.maximum.accumulate(np.where(new, np.arange(len(token)), 0))]
             if token[0] == last_token:
                 hub[token == last_token] = last_hub
-            last_token, last_hub = token[-1], hub[-1]
-            far = hub != member
+            # A class comes once for every batch of texts that held it.
+            again = np.append(token[0] == last_token and member[0] == last_member, ~new[1:] & (member[1:] == member[:-1]))
+            last_token, last_hub, last_member = token[-1], hub[-1], member[-1]
+            far = (hub != member) & ~again
             yield pd.DataFrame({"token": token[far], "hub": hub[far], "class": member[far]})
 
-    tokens = classes.select(F.explode("prefix").alias("token"), "class")
+    tokens = signed.select(F.explode("prefix").alias("token"), "class")
     ordered = tokens.repartition("token").sortWithinPartitions("token", "class")
     return ordered.mapInPandas(stars, "token long, hub long, class long")
 
@@ -181,8 +192,11 @@ def _remaining_pairs(stars: DataFrame, classes: DataFrame, labels: DataFrame, se
     """Pairs of classes that share a prefix n-gram but no component, as far as their bitmaps allow them."""
     members = stars.select("token", "class").union(stars.select("token", F.col("hub").alias("class")).distinct())
     placed = members.join(labels, "class", "left").withColumn("component", F.coalesce("component", "class"))
-    split = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_tokens = split.where("low <> high").select("token")
+    split = placed.groupBy("token").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members")
+    )
+    # Two members are a hub and a class that was compared with it already.
+    open_tokens = split.where("low <> high and members > 2").select("token")
     sized = placed.join(open_tokens, "token").join(classes.select("class", "size", "bits"), "class")
     band = settings.band(F.col("size"))
     banded = materialise(sized.withColumn("band", F.explode(F.array(band, band + 1))).withColumn("own", F.col("band") == band))
@@ -201,15 +215,22 @@ def _remaining_pairs(stars: DataFrame, classes: DataFrame, labels: DataFrame, se
     )
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for tile in sorted_groups(batches, "tile"):
-            bits, size = _bitmaps(tile["bits"]), tile["size"].to_numpy()
-            component, member = tile["component"].to_numpy(), tile["class"].to_numpy()
-            for i in range(len(tile) - 1):
-                at = i + 1 + np.flatnonzero(component[i + 1 :] != component[i])
-                at = at[_possible(size[i], size[at], _differing(bits[i], bits[at]), settings.percent)]
-                if len(at):
-                    a, b = np.minimum(member[i], member[at]), np.maximum(member[i], member[at])
-                    yield pd.DataFrame({"a": a, "b": b})
+        for tiles in whole_groups(batches, "tile"):
+            tile, component = tiles["tile"].to_numpy(), tiles["component"].to_numpy()
+            size, member, bits = tiles["size"].to_numpy(), tiles["class"].to_numpy(), _bitmaps(tiles["bits"])
+            # Each row meets the one at the same distance below it, as long as that is in its tile.
+            left = np.arange(len(tiles))
+            for distance in range(1, len(tiles)):
+                left = left[left + distance < len(tiles)]
+                left = left[tile[left] == tile[left + distance]]
+                if not len(left):
+                    break
+                a = left[component[left] != component[left + distance]]
+                a = a[_possible(size[a], size[a + distance], 0, settings.percent)]
+                a = a[_possible(size[a], size[a + distance], _differing(bits[a], bits[a + distance]), settings.percent)]
+                if len(a):
+                    ends = np.sort([member[a], member[a + distance]], axis=0)
+                    yield pd.DataFrame({"a": ends[0], "b": ends[1]})
 
     ordered = tiled.repartition("tile").sortWithinPartitions("tile")
     return ordered.mapInPandas(compare, "a long, b long").distinct()
@@ -227,10 +248,10 @@ def near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
     classes = materialise(
         signed.where("size > 0")
         .groupBy("class")
-        .agg(F.min(F.struct("doc_id", "text_key")).alias("first"), *(F.first(c).alias(c) for c in ("size", "bits", "prefix")))
-        .select("class", "first.*", "size", "bits", "prefix")
+        .agg(F.min(F.struct("doc_id", "text_key")).alias("first"), *(F.first(c).alias(c) for c in ("size", "bits")))
+        .select("class", "first.*", "size", "bits")
     )
-    stars = materialise(_with_hubs(classes))
+    stars = materialise(_with_hubs(signed))
     tested = materialise(_bounded(stars.select(F.col("hub").alias("a"), F.col("class").alias("b")).distinct(), classes, settings))
     links = materialise(_verified(tested, classes, docs, settings))
     labels = _components(links)
