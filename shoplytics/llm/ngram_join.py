@@ -34,7 +34,9 @@ class JoinSettings:
     """Words in an n-gram, the least similarity in percent, and sizes of the helpers.
 
     ``counters`` is the size of the table that tells common n-grams from others.
-    Groups of more than ``tile_rows`` classes are split into several tiles.
+    Groups of more than ``tile_rows`` classes are split into several tiles. Ids of up
+    to ``broadcast_classes`` candidates are sent to every task to pick their texts; for
+    more, the texts are shuffled.
     """
 
     words: int = 5
@@ -42,6 +44,7 @@ class JoinSettings:
     counters: int = 1 << 20
     bits: int = 1024
     tile_rows: int = 1000
+    broadcast_classes: int = 200_000
 
     def band(self, size):
         """Number of the band of sizes; sizes that can be similar are in the same or the next band."""
@@ -176,6 +179,9 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, settings: J
 
     needed = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
     one_each = classes.join(needed, "class").select("class", F.col("doc_id").alias("one_id"), F.col("text_key").alias("one_key"))
+    one_each = materialise(one_each)
+    if one_each.count() <= settings.broadcast_classes:
+        one_each = F.broadcast(one_each)
     same = F.col("doc_id").eqNullSafe(F.col("one_id")) & (F.xxhash64("text") == F.col("one_key"))
     sets = materialise(docs.join(one_each, same).select("class", shingles("text").alias("set")).dropDuplicates(["class"]))
     side = lambda x: sets.select(F.col("class").alias(x), F.col("set").alias(f"set_{x}"))

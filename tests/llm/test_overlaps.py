@@ -50,7 +50,7 @@ def plain_components(rows):
     return {i: (len(sets[i]), label[i]) for i in sets}
 
 
-@pytest.mark.parametrize("settings", [JoinSettings(), JoinSettings(tile_rows=3, counters=64)])
+@pytest.mark.parametrize("settings", [JoinSettings(), JoinSettings(tile_rows=3, counters=64, broadcast_classes=0)])
 def test_near_duplicates_equal_brute_force(make_docs, odd_rows, settings):
     rows = near_rows() + [r for r in odd_rows if r[0] is not None]
     result = near_duplicates(make_docs(rows), settings).collect()
