@@ -171,10 +171,6 @@ class PieceModel:
         marked = text.replace(" ", MARK)
         return self.word.findall(MARK + marked if self.dummy_prefix and marked else marked)
 
-    def keeps(self, text: str, ids: np.ndarray) -> bool:
-        """Whether the ids of a text decode to it: only the mark itself and characters without bytes are lost."""
-        return MARK not in text and (len(self.bytes) == 256 or self.unknown not in ids)
-
     def decode(self, ids) -> str:
         """The text that ids stand for."""
         data = b"".join(map(self.raw.__getitem__, ids))
@@ -189,11 +185,15 @@ def load_model(model: bytes) -> PieceModel:
     return PieceModel(model)
 
 
-def _encode_all(model: PieceModel, texts: list[str], known: dict[str, tuple[int, ...]]) -> Iterator[np.ndarray]:
+def encode_run(
+    model: PieceModel, texts: list[str], known: dict[str, tuple[int, ...]]
+) -> Iterator[tuple[np.ndarray, bool]]:
+    """Ids of each text, and whether decoding them gives the text again; ``known`` holds the ids of earlier words."""
     split = [model.split(text) for text in texts]
     known.update(model.encode_words(list(set().union(*split) - known.keys())))
-    for words in split:
-        yield np.fromiter(itertools.chain.from_iterable(map(known.__getitem__, words)), np.int32)
+    for text, words in zip(texts, split):
+        ids = list(itertools.chain.from_iterable(map(known.__getitem__, words)))
+        yield np.array(ids, dtype=np.int32), model.decode(ids) == text
 
 
 def encode_texts(docs: DataFrame, model_file: str, run_chars: int = 1_000_000, remembered: int = 150_000) -> DataFrame:
@@ -217,10 +217,9 @@ def encode_texts(docs: DataFrame, model_file: str, run_chars: int = 1_000_000, r
                     known.clear()
                 if len(model.possible) > 4 * remembered:
                     model.possible.clear()
-                ids = list(_encode_all(model, run, known))
-                exact = [model.keeps(text, pieces) for text, pieces in zip(run, ids)]
+                ids, exact = zip(*encode_run(model, run, known))
                 # Results leave run by run, so that only one run's are held.
-                yield pd.DataFrame({"pieces": pd.Series(ids, dtype=object), "exact": exact})
+                yield pd.DataFrame({"pieces": pd.Series(ids, dtype=object), "exact": list(exact)})
 
     # One struct, taken apart afterwards, so that Spark runs the function once.
     encoded = docs.withColumn("encoded", encode("text"))

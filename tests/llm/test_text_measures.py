@@ -11,7 +11,7 @@ import sentencepiece
 from conftest import sentence
 
 from shoplytics.llm.main_text import extract_main_text, main_text
-from shoplytics.llm.pieces import decode_pieces, default_model, encode_texts
+from shoplytics.llm.pieces import PieceModel, decode_pieces, default_model, encode_run, encode_texts
 from shoplytics.llm.repetition import repetition_rules
 
 
@@ -83,3 +83,14 @@ def test_pieces_equal_the_library_and_decode_exactly(make_docs, odd_rows):
         assert r["exact"] == (r["decoded"] == text) == ("▁" not in text)
     assert encode_texts(make_docs([]), default_model()).collect() == []
     assert os.path.basename(default_model()).endswith(".model")
+
+
+def test_wrong_ids_are_not_exact():
+    with open(default_model(), "rb") as f:
+        model = PieceModel(f.read())
+    text = "some plain words"
+    [(ids, exact)] = encode_run(model, [text], {})
+    assert exact and model.decode(ids) == text
+    word = model.split(text)[1]
+    [(_, exact)] = encode_run(model, [text], {word: tuple(ids[:1])})
+    assert not exact
