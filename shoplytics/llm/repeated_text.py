@@ -116,7 +116,7 @@ def _segments(run: list[bytes], level: np.ndarray, settings: RepeatSettings) ->
                 {
                     "row": row[first], "first": at + first - begins[row[first]], "last": at + last - begins[row[first]],
                     "anchor": codes[anchor[first]].view(np.int64),
-                    "content": mix64(mix64(bytes_hash * _powers(PIECE + 2)[PIECE - len(piece)]) + where).astype(np.uint32).view(np.int32),
+                    "content": mix64(mix64(bytes_hash * _powers(PIECE + 2)[PIECE - len(piece)]) + where).view(np.int64),
                 }
             )
         )
@@ -174,7 +174,7 @@ def _anchored(docs: DataFrame, settings: RepeatSettings) -> DataFrame:
             found["anchor"] = np.where(same, spread, found["anchor"])
             yield found[["doc", "place", "anchor", "content"]]
 
-    return docs.mapInPandas(cut, "doc long, place long, anchor long, content int")
+    return docs.mapInPandas(cut, "doc long, place long, anchor long, content long")
 
 
 def _met(segments: DataFrame) -> DataFrame:

@@ -122,6 +122,13 @@ def test_removed_repeats_equal_brute_force(make_docs, odd_rows):
     assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in result} == plain_removal(rows, 100)
 
 
+def test_strings_with_half_a_hash_in_common_stay(make_docs):
+    # Around this phrase, the lower 32 bits of the content hashes of both strings are equal.
+    rows = [(k, f"{k:038d}the phrase number 784345{k * 7919:038d}", "a") for k in (15684, 90490)]
+    result = remove_repeats(make_docs(rows)).collect()
+    assert [r["n_removed"] for r in result] == [0, 0]
+
+
 def test_repeats_with_other_lengths_and_odd_ids(make_docs, odd_rows):
     rows = [(k, sentence(80, 30) + str(k), "a") for k in range(5)]
     result = remove_repeats(make_docs(rows), RepeatSettings(length=40, anchor=11, counters=128)).collect()
