@@ -245,7 +245,7 @@ def _remaining_pairs(stars: DataFrame, classes: DataFrame, labels: DataFrame, se
 def near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Component of every document under links of at least the given similarity.
 
-    ``component_id`` is the smallest ``doc_id`` that links reach. A NULL or empty
+    ``component_id`` is the smallest ``doc_id`` that links reach, NULL only if none of them has an id. A NULL or empty
     text has an empty set and no links. Each input row gives one result row, also
     where an id repeats; only ``doc_id`` and ``text`` are read.
     """
@@ -254,8 +254,13 @@ def near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
     classes = materialise(
         signed.where("size > 0")
         .groupBy("class")
-        .agg(F.min(F.struct("doc_id", "text_key")).alias("first"), *(F.first(c).alias(c) for c in ("size", "bits")))
-        .select("class", "first.*", "size", "bits")
+        .agg(
+            F.min(F.struct("doc_id", "text_key")).alias("first"),
+            # The row that is picked for its text may be one without an id.
+            F.min("doc_id").alias("smallest_id"),
+            *(F.first(c).alias(c) for c in ("size", "bits")),
+        )
+        .select("class", "first.*", "smallest_id", "size", "bits")
     )
     stars = materialise(_with_hubs(signed))
     tested = materialise(_bounded(stars.select(F.col("hub").alias("a"), F.col("class").alias("b")).distinct(), classes, settings))
@@ -265,8 +270,8 @@ def near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
     if not rest.isEmpty():
         labels = _components(links.union(_verified(rest, classes, docs, settings)))
 
-    placed = classes.select("class", "doc_id").join(labels, "class", "left").withColumn("component", F.coalesce("component", "class"))
-    smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    placed = classes.select("class", "smallest_id").join(labels, "class", "left").withColumn("component", F.coalesce("component", "class"))
+    smallest = placed.groupBy("component").agg(F.min("smallest_id").alias("component_id"))
     named = placed.join(smallest, "component").select("class", "component_id")
     return signed.select("doc_id", "text_key", F.col("size").alias("n_shingles"), "class").join(named, "class", "left").select(
         "doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")

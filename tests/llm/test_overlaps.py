@@ -66,6 +66,13 @@ def test_one_of_each_group_stays(make_docs):
     assert near_duplicates(make_docs([])).collect() == []
 
 
+def test_copies_without_an_id_stay_in_their_group(make_docs):
+    text, near = sentence(1, 100), edited(sentence(1, 100), 50)
+    for rows in ([(None, text), (7, text), (8, text)], [(None, text), (7, text), (8, near), (9, near)]):
+        result = near_duplicates(make_docs([(i, t, "a") for i, t in rows])).collect()
+        assert [r["component_id"] for r in result] == [7] * len(rows)
+
+
 def plain_hits(text, items):
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(t))
     words, hit, found = split(text), set(), set()
