@@ -37,7 +37,7 @@ BASE_PATTERNS = (
     SecretPattern("access", r"AKIA[A-Z0-9]{16,}"),
     SecretPattern("hex", r"[0-9a-f]{24,}"),
 )
-#: Long strings of key characters; those without both a letter and a digit are no candidates.
+#: Long strings of key characters; only those that ``_random`` tells from words, paths and numbers are candidates.
 CANDIDATE = SecretPattern("key", r"[A-Za-z0-9+/_-]{20,}")
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
@@ -67,6 +67,18 @@ def _spans(text: Column, found: SecretPattern, rank: int) -> Column:
     return F.when(text.rlike(found.pattern), spans).otherwise(F.array().cast(SPAN))
 
 
+def _random(value: Column) -> Column:
+    """Whether a string looks drawn at random: lower case, upper case and digits in quick change.
+
+    Identifiers and UUIDs change less often or lack a kind of character. A path has
+    whole words between its slashes, whatever else it holds.
+    """
+    mixed = value.rlike("[0-9]") & value.rlike("[a-z]") & value.rlike("[A-Z]")
+    parts = F.size(F.regexp_extract_all(value, F.lit("[A-Z]?[a-z]+|[A-Z]+|[0-9]+"), F.lit(0)))
+    path = value.rlike("/") & value.rlike("(?:^|/)[A-Za-z][a-z]+(?:/|$)")
+    return mixed & ~path & (parts >= 0.4 * F.length(value))
+
+
 def _joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
@@ -86,7 +98,7 @@ def scan_secrets(
     base = F.array_sort(F.concat(*(_spans(text, p, i) for i, p in enumerate(BASE_PATTERNS))))
     keys = F.filter(
         _spans(text, CANDIDATE, len(BASE_PATTERNS)),
-        lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]"),
+        lambda s: _random(s["value"]),
     )
     scanned = docs.select(
         "doc_id",

@@ -59,6 +59,18 @@ def test_masking_replaces_only_secrets(make_docs, odd_rows):
     assert text[50] == f"example {COPIED} in the manual" and text[61] == sentence(4, 200) and text[1] is None
 
 
+def test_addresses_and_identifiers_are_no_secrets(make_docs):
+    clean = [
+        "see https://example.org/2024/01/some-long-title-of-a-post and /en-US/docs/Web/API/WebGL2RenderingContext",
+        "video https://example.org/watch/v/dQw4w9WgXcQ",
+        "run 550e8400-e29b-41d4-a716-446655440000 of convertUtf8ToUtf16LittleEndian with MAX_RETRY_COUNT_V2_TOTAL",
+    ]
+    # A random key, made up for the test.
+    rows = [(k, text, "a") for k, text in enumerate(clean)] + [(9, "key q7RtB2xLw9ZkP4mVn8Hs/3Yd here", "a")]
+    text = {r["doc_id"]: r["text"] for r in mask_secrets(make_docs(rows)).collect()}
+    assert text == {**dict(enumerate(clean)), 9: "key [secret] here"}
+
+
 def test_url_list_and_mined_rules(spark):
     listed = {
         "http://Shop.com/a?x=1": ("shop.com", "/a", "com/", "allow"),
