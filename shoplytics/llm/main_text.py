@@ -4,7 +4,7 @@ Each text block passes points for its length and commas to the elements around
 it, less the share of its text that is link text. The element with the most
 points holds the main text; siblings that score well or read like prose belong
 to it too. Menus, notices, forms and similar parts are left out beforehand by
-element name, role, class and id.
+element name, role, class and id, unless they hold the article themselves.
 """
 
 from __future__ import annotations
@@ -20,16 +20,20 @@ from pyspark.sql import functions as F
 from shoplytics.llm.common import read_table
 
 #: Elements whose content is raw text up to their own end tag.
-RAW = "script|style|noscript|template|textarea|title|iframe|svg|math"
-#: Elements that never hold main text.
-LEFT_OUT = frozenset("head nav footer aside form button select dialog menu object audio video canvas figure".split())
+RAW = "script|style|noscript|template|textarea|title|iframe|svg"
+#: Elements that seldom hold main text.
+LEFT_OUT = frozenset("head nav footer aside form button select dialog menu object audio video canvas".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements inside a line of text; all others begin a new block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
-    "span strike strong sub sup time tt u var wbr".split()
+    "span strike strong sub sup time tt u var wbr "
+    "math semantics annotation maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom "
+    "mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover".split()
 )
+#: Elements inside a line that stand apart from the text before them.
+SPACED = frozenset("br annotation mtd".split())
 #: Elements that a new block element of the given name closes when they are still open.
 CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -39,14 +43,15 @@ CLOSES = {
 PROSE = frozenset("p pre h1 h2 h3 h4 h5 h6".split())
 #: Elements nested deeper than this are attached to the one at this depth, as browsers do.
 DEEPEST = 256
-#: Words in a role, class or id that mark parts other than the main text.
-ASIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|"
+#: A role, class or id that marks parts other than the main text; words for a place or a form may go with it.
+_PLACE = "site|page|main|top|bottom|primary|secondary|area|list|box|bar|links?|buttons?|posts|form|section"
+_ASIDE = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|"
     r"disqus|footer|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pager|pagination|popup|"
     r"promo\w*|related|replies|respond|search|share|sharing|sidebar|signup|skip|social|sponsor\w*|subscribe|"
-    r"tags|toolbar|widget)(?:$|[\s_-])",
-    re.I,
+    r"tags|toolbar|widget)"
 )
+ASIDE_NAME = re.compile(rf"(?:(?:{_PLACE})[_-])*{_ASIDE}(?:[_-](?:{_PLACE}|{_ASIDE}))*", re.I)
 MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
@@ -58,11 +63,11 @@ NAMING = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\
 
 @dataclass(eq=False)
 class Element:
-    """An element of the page; ``dropped`` marks it and all below it as not main text."""
+    """An element of the page; ``aside`` says that its name marks it as not main text."""
 
     tag: str
     parent: Element | None
-    dropped: bool = False
+    aside: bool = False
     depth: int = 0
     points: float = 0.0
     letters: int = 0
@@ -79,14 +84,15 @@ class Block:
     text: str = ""
 
 
-def _dropped(tag: str, attrs: str, parent: Element) -> bool:
-    if parent.dropped or tag in LEFT_OUT:
+def _named_aside(tag: str, attrs: str, parent: Element) -> bool:
+    if tag in LEFT_OUT:
         return True
     if tag == "header" and not _within(parent, ("article", "main")):
         return True
     if tag in ("html", "body", "main") or not attrs:
         return False
-    return any(ASIDE_WORDS.search(next(filter(None, m.groups()), "")) for m in NAMING.finditer(attrs))
+    names = " ".join(next(filter(None, m.groups()), "") for m in NAMING.finditer(attrs))
+    return any(map(ASIDE_NAME.fullmatch, names.split()))
 
 
 def _within(element: Element | None, tags: tuple[str, ...]) -> Element | None:
@@ -99,12 +105,12 @@ def _within(element: Element | None, tags: tuple[str, ...]) -> Element | None:
 
 
 def _blocks(page: str) -> list[Block]:
-    """Text blocks outside dropped elements, in page order."""
+    """All text blocks in page order."""
     root = here = Element("", None)
     blocks, at, in_link = [Block(root)], 0, 0
 
     def add(piece: str) -> None:
-        if piece and not here.dropped:
+        if piece:
             text = html.unescape(piece)
             blocks[-1].pieces.append(text)
             if in_link:
@@ -119,7 +125,7 @@ def _blocks(page: str) -> list[Block]:
         if tag == "a":
             in_link = int(not m["end"])
         if tag in INLINE:
-            if tag == "br":
+            if tag in SPACED:
                 add(" ")
             continue
         if m["end"] or m["end2"]:
@@ -134,7 +140,7 @@ def _blocks(page: str) -> list[Block]:
                 here = here.parent
             while here.depth >= DEEPEST:
                 here = here.parent
-            here = Element(tag, here, _dropped(tag, m["attrs"] or "", here), here.depth + 1)
+            here = Element(tag, here, _named_aside(tag, m["attrs"] or "", here), here.depth + 1)
         blocks.append(Block(here))
         in_link = in_link if tag == "a" else 0
     add(page[at:])
@@ -143,6 +149,44 @@ def _blocks(page: str) -> list[Block]:
     return [b for b in blocks if b.text]
 
 
+def _outside_asides(blocks: list[Block]) -> list[Block]:
+    """The blocks that no element named as an aside holds.
+
+    The name does not count for an element that holds the article or most of the
+    page's prose, such as a form around the whole page. Where an article stands
+    outside all asides, those inside are comments or teasers and go with them.
+    """
+    asides, articles = [], []
+    for block in blocks:
+        around, article, element = [], 0, block.holder
+        while element is not None:
+            if element.aside:
+                around.append(element)
+            if element.tag == "article" and not article:
+                article = element.depth
+            element = element.parent
+        asides.append(around)
+        articles.append(article)
+    clear = [4 * b.linked < len(b.text) for b in blocks]
+    prose = [len(b.text) if c and len(b.text) > 80 else 0 for b, c in zip(blocks, clear)]
+    # From the outside in: each turn looks at the outermost asides that are left.
+    while not any(c and article and not around for c, article, around in zip(clear, articles, asides)):
+        held: dict[Element, int] = {}
+        wrappers = set()
+        for around, article, c, size in zip(asides, articles, clear, prose):
+            if around:
+                held[around[-1]] = held.get(around[-1], 0) + size
+                if c and article >= around[-1].depth:
+                    wrappers.add(around[-1])
+        wrappers.update(e for e, size in held.items() if 2 * size > sum(prose))
+        if not wrappers:
+            break
+        for around in asides:
+            if around and around[-1] in wrappers:
+                around.pop()
+    return [b for b, around in zip(blocks, asides) if not around]
+
+
 def _score(blocks: list[Block]) -> list[Element]:
     """Pass each block's points upwards: in full to its container, then ever less."""
     scored: dict[int, Element] = {}
@@ -166,7 +210,7 @@ def _score(blocks: list[Block]) -> list[Element]:
 
 def main_text(page: str | None) -> str:
     """The main text of one page: its blocks, joined by empty lines."""
-    blocks = _blocks(page or "")
+    blocks = _outside_asides(_blocks(page or ""))
     if not blocks:
         return ""
     elements = _score(blocks)

@@ -54,6 +54,13 @@ ARTICLE = "<p>First, a long paragraph with commas, and more text than the rest o
         (f"<article><h1>Title</h1><section>{ARTICLE}</section><section><p>End.</section><div id='comments'><p>Nice, really, very, nice</p></div></article>",
          f"Title\n\n{ARTICLE[3:-4]}\n\nEnd."),
         ("<div title='a > b'>kept</div", "kept"),
+        (f"<div class='site has-sidebar'><article class='post category-social'>{ARTICLE}</article><div class='sidebar'>Side</div></div>",
+         ARTICLE[3:-4]),
+        (f"<form id='page'><div class='menu'>Menu</div><div class='widget'><article>{ARTICLE}</article></div></form>", ARTICLE[3:-4]),
+        (f"<form><div class='text'>{ARTICLE}</div><div class='site-footer'>Foot</div></form>", ARTICLE[3:-4]),
+        (f"<main><article>{ARTICLE}</article><div id='comments'><article>{ARTICLE * 3}</article></div></main>", ARTICLE[3:-4]),
+        (f"<article>{ARTICLE}<figure><pre>x = 1</pre><figcaption>Code</figcaption></figure><p>So <math><mi>a</mi><mo>=</mo><mn>2</mn></math>.</article>",
+         f"{ARTICLE[3:-4]}\n\nx = 1\n\nCode\n\nSo a=2."),
     ],
 )
 def test_main_text(page, text):
