@@ -242,13 +242,8 @@ def _remaining_pairs(stars: DataFrame, classes: DataFrame, labels: DataFrame, se
     return ordered.mapInPandas(compare, "a long, b long").distinct()
 
 
-def near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """Component of every document under links of at least the given similarity.
-
-    ``component_id`` is the smallest ``doc_id`` that links reach, NULL only if none of them has an id. A NULL or empty
-    text has an empty set and no links. Each input row gives one result row, also
-    where an id repeats; only ``doc_id`` and ``text`` are read.
-    """
+def _grouped(docs: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The rows of ``near_duplicates`` with a number for their group as ``component``, NULL for texts without words."""
     docs = docs.select("doc_id", "text")
     signed = materialise(_signatures(docs, settings))
     classes = materialise(
@@ -272,24 +267,38 @@ def near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
 
     placed = classes.select("class", "smallest_id").join(labels, "class", "left").withColumn("component", F.coalesce("component", "class"))
     smallest = placed.groupBy("component").agg(F.min("smallest_id").alias("component_id"))
-    named = placed.join(smallest, "component").select("class", "component_id")
+    named = placed.join(smallest, "component").select("class", "component", "component_id")
     return signed.select("doc_id", "text_key", F.col("size").alias("n_shingles"), "class").join(named, "class", "left").select(
-        "doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "component"
     )
 
 
+def near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+    """Component of every document under links of at least the given similarity.
+
+    ``component_id`` is the smallest ``doc_id`` that links reach, NULL only if none of them has an id. A NULL or empty
+    text has an empty set and no links. Each input row gives one result row, also
+    where an id repeats; only ``doc_id`` and ``text`` are read.
+    """
+    return _grouped(docs, settings).drop("component")
+
+
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest id, with all its columns.
+    """Keep one row of each group of near duplicates, one with the smallest id, with all its columns.
 
-    Texts without words are no duplicates of each other. Repeated rows of the kept
-    id stay as they are.
+    Texts without words are no duplicates of each other, but of rows that repeat
+    such a text with its id one stays, too.
     """
-    groups = near_duplicates(docs, settings)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key")
-    ).distinct()
+    rows = _grouped(docs, settings).groupBy("component", "doc_id", "text_key").agg(F.count("*").alias("n"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "n")).alias("first")
+    grouped = rows.where("component is not null").groupBy("component").agg(first).select("first.doc_id", "first.text_key", "first.n")
+    # Without words and id, nothing tells that two rows are the same document.
+    others = rows.where("component is null").select("doc_id", "text_key", F.when(F.col("doc_id").isNull(), 1).otherwise(F.col("n")).alias("n"))
+    kept = materialise(grouped.union(others).toDF("kept_id", "kept_key", "n"))
     same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.xxhash64("text") == F.col("kept_key"))
-    return docs.join(first, same, "left_semi")
+    single, repeated = (docs.join(kept.where(n).drop("n"), same, "left_semi") for n in ("n = 1", "n > 1"))
+    # Only rows that repeat are compared with each other.
+    return single if kept.where("n > 1").isEmpty() else single.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def document_groups(spark: SparkSession, location: str) -> DataFrame:

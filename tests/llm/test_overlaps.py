@@ -73,6 +73,14 @@ def test_copies_without_an_id_stay_in_their_group(make_docs):
         assert [r["component_id"] for r in result] == [7] * len(rows)
 
 
+def test_one_row_of_repeated_ones_stays(make_docs):
+    text, other = sentence(1, 100), sentence(2, 100)
+    rows = [(7, text)] * 3 + [(8, edited(text, 50)), (9, ""), (9, ""), (None, ""), (None, ""), (None, other), (None, edited(other, 50))]
+    kept = [(r["doc_id"], r["text"]) for r in drop_near_duplicates(make_docs([(i, t, "a") for i, t in rows])).collect()]
+    assert sorted(map(repr, (k[0] for k in kept))) == ["7", "9", "None", "None", "None"]
+    assert (7, text) in kept and kept.count((None, "")) == 2
+
+
 def plain_hits(text, items):
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(t))
     words, hit, found = split(text), set(), set()
