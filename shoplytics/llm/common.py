@@ -80,10 +80,11 @@ def mix64(x: np.ndarray) -> np.ndarray:
 def summed_counts(df: DataFrame, tally: Callable[[Iterator[pd.DataFrame], np.ndarray], None], size: int) -> np.ndarray:
     """Add up an array of ``size`` counters over all rows.
 
-    ``tally`` adds a task's rows to its own array. The partial arrays are cut
-    into slices and added up per slice, so nothing grows with the rows.
+    ``tally`` adds a task's rows to its own array. The partial arrays are cut into
+    small slices. Each slice is added up in one running array, so that no task holds more than one whole
+    array, however many tasks there were before.
     """
-    width = min(size, 1 << 14)
+    width = min(size, 1 << 10)
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(size, dtype=np.int64)
@@ -91,13 +92,17 @@ def summed_counts(df: DataFrame, tally: Callable[[Iterator[pd.DataFrame], np.nda
         starts = [at for at in range(0, size, width) if counts[at : at + width].any()]
         yield pd.DataFrame({"at": starts, "counts": [counts[at : at + width].tobytes() for at in starts]})
 
-    def add(part: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(c, np.int64) for c in part["counts"])
-        return pd.DataFrame({"at": part["at"].iloc[:1], "counts": [total.tobytes()]})
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for at, counts in zip(batch["at"], batch["counts"]):
+                part = np.frombuffer(counts, np.int64)
+                totals[at] = totals[at] + part if at in totals else part.copy()
+        yield pd.DataFrame({"at": list(totals), "counts": [total.tobytes() for total in totals.values()]})
 
     schema = "at int, counts binary"
     total = np.zeros(size, dtype=np.int64)
-    for row in df.mapInPandas(partial, schema).groupBy("at").applyInPandas(add, schema).collect():
+    for row in df.mapInPandas(partial, schema).repartition("at").mapInPandas(add, schema).collect():
         part = np.frombuffer(row["counts"], np.int64)
         total[row["at"] : row["at"] + len(part)] = part
     return total

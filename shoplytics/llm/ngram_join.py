@@ -5,7 +5,8 @@ n-grams in an order that all documents agree on; with common n-grams last, few
 unrelated documents meet. Documents with equal sets are one class, and classes
 that meet go through three steps, each cheaper than the next would be: the sizes
 must be close, the bits in which two hashed bitmaps differ bound the overlap from
-above, and only then are the sorted arrays intersected.
+above, and only then are the sorted arrays intersected. A large set has a second, wider
+bitmap, since it fills the first one so far that any two of them look alike.
 
 Large groups of near copies are not compared pair by pair. Every class is first
 compared with one hub for each n-gram it shares, which links such groups up. Only
@@ -72,6 +73,15 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     return np.unique(shingles_of(text, words))
 
 
+def bitmap_of(shingles: np.ndarray, bits: int) -> np.ndarray:
+    """For each of ``bits`` places, a power of two, whether an odd number of n-grams fall on it.
+
+    XOR of both halves gives the bitmap of half the width.
+    """
+    places = (shingles >> np.uint64(40)).astype(np.int64) % bits
+    return np.packbits(np.bincount(places, minlength=bits) & 1)
+
+
 def _signatures(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     """Set size, hash of the whole set, bitmap and prefix for every row, with doc_id and a hash of the text."""
 
@@ -89,16 +99,17 @@ def _signatures(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     def sign(text: str | None) -> tuple:
         shingles = shingle_set(text, settings.words)
         n = len(shingles)
-        bits = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % settings.bits, minlength=settings.bits) & 1
+        bits = bitmap_of(shingles, settings.bits)
+        wide = bitmap_of(shingles, 1 << (n - 1).bit_length()).tobytes() if n > settings.bits else b""
         rank = shared.value[(shingles % np.uint64(settings.counters)).astype(np.int64)].astype(np.uint64) << np.uint64(58)
         order = np.argsort(rank | (shingles >> np.uint64(6)))
         prefix = shingles[order[: n - (settings.percent * n + 99) // 100 + 1 if n else 0]]
         whole = xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
-        return n, whole, np.packbits(bits).tobytes(), prefix.view(np.int64)
+        return n, whole, bits.tobytes(), wide, prefix.view(np.int64)
 
-    @F.pandas_udf("size long, class long, bits binary, prefix array<long>")
+    @F.pandas_udf("size long, class long, bits binary, wide binary, prefix array<long>")
     def signature(text: pd.Series) -> pd.DataFrame:
-        signed = pd.DataFrame([sign(t) for t in text], columns=["size", "class", "bits", "prefix"])
+        signed = pd.DataFrame([sign(t) for t in text], columns=["size", "class", "bits", "wide", "prefix"])
         # Of equal sets in a batch, one prefix will do; a large group of copies then stays small.
         copy = signed["class"].duplicated()
         signed.loc[copy, "prefix"] = signed.loc[copy, "prefix"].map(lambda prefix: prefix[:0])
@@ -147,15 +158,24 @@ def _possible(size_a, size_b, differing, percent: int):
     return 100 * overlap >= percent * (size_a + size_b - overlap)
 
 
+def differing_bits(a: bytes, b: bytes) -> int:
+    """Number of places in which two bitmaps differ; the wider one is folded to the width of the other."""
+    x, y = sorted((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)), key=len)
+    while len(y) > len(x):
+        y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+    return int(_differing(x, y))
+
+
 def _bounded(pairs: DataFrame, classes: DataFrame, settings: JoinSettings) -> DataFrame:
     """The pairs (a, b) that sizes and bitmaps allow."""
 
     @F.pandas_udf("boolean")
     def possible(size_a: pd.Series, size_b: pd.Series, bits_a: pd.Series, bits_b: pd.Series) -> pd.Series:
-        differing = _differing(_bitmaps(bits_a), _bitmaps(bits_b)) if len(bits_a) else np.zeros(0, np.int64)
+        differing = np.fromiter(map(differing_bits, bits_a, bits_b), np.int64, len(bits_a))
         return pd.Series(_possible(size_a.to_numpy(), size_b.to_numpy(), differing, settings.percent))
 
-    side = lambda x: classes.select(F.col("class").alias(x), F.col("size").alias(f"size_{x}"), F.col("bits").alias(f"bits_{x}"))
+    widest = F.when(F.length("wide") > 0, F.col("wide")).otherwise(F.col("bits"))
+    side = lambda x: classes.select(F.col("class").alias(x), F.col("size").alias(f"size_{x}"), widest.alias(f"bits_{x}"))
     sized = pairs.join(side("a"), "a").join(side("b"), "b")
     close = 100 * F.least("size_a", "size_b") >= settings.percent * F.greatest("size_a", "size_b")
     return sized.where(close).where(possible("size_a", "size_b", "bits_a", "bits_b")).select("a", "b")
@@ -253,15 +273,17 @@ def _grouped(docs: DataFrame, settings: JoinSettings) -> DataFrame:
             F.min(F.struct("doc_id", "text_key")).alias("first"),
             # The row that is picked for its text may be one without an id.
             F.min("doc_id").alias("smallest_id"),
-            *(F.first(c).alias(c) for c in ("size", "bits")),
+            *(F.first(c).alias(c) for c in ("size", "bits", "wide")),
         )
-        .select("class", "first.*", "smallest_id", "size", "bits")
+        .select("class", "first.*", "smallest_id", "size", "bits", "wide")
     )
     stars = materialise(_with_hubs(signed))
     tested = materialise(_bounded(stars.select(F.col("hub").alias("a"), F.col("class").alias("b")).distinct(), classes, settings))
     links = materialise(_verified(tested, classes, docs, settings))
     labels = _components(links)
-    rest = materialise(_remaining_pairs(stars, classes, labels, settings).join(tested, ["a", "b"], "left_anti"))
+    # The tiles compare the narrow bitmaps only.
+    rest = _remaining_pairs(stars, classes, labels, settings).join(tested, ["a", "b"], "left_anti")
+    rest = materialise(_bounded(rest, classes, settings))
     if not rest.isEmpty():
         labels = _components(links.union(_verified(rest, classes, docs, settings)))
 

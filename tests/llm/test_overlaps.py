@@ -7,11 +7,19 @@ import os
 import re
 
 import corpus_pipeline
+import numpy as np
 import pytest
 from conftest import sentence
 
 from shoplytics.llm.decontamination import WindowSettings, benchmark_hits, drop_contaminated
-from shoplytics.llm.ngram_join import JoinSettings, drop_near_duplicates, near_duplicates
+from shoplytics.llm.ngram_join import (
+    JoinSettings,
+    _possible,
+    bitmap_of,
+    differing_bits,
+    drop_near_duplicates,
+    near_duplicates,
+)
 from shoplytics.llm.repeated_text import RepeatSettings, remove_repeats
 
 
@@ -33,6 +41,8 @@ def near_rows():
     rows += [(300, base.upper(), "a"), (301, base, "a"), (302, "tiny text here", "a"), (303, "Tiny  text\nhere", "a")]
     # A shared opening that makes up half of otherwise different texts.
     rows += [(400 + k, f"{sentence(3, 40)} {sentence(50 + k, 40)}", "c") for k in range(12)]
+    # Long texts, of which two are near copies.
+    rows += [(500 + k, sentence(300 + k, 2600), "d") for k in range(4)] + [(510, edited(sentence(300, 2600), *range(0, 900, 9)), "d")]
     return rows
 
 
@@ -81,6 +91,20 @@ def test_one_row_of_repeated_ones_stays(make_docs):
     assert (7, text) in kept and kept.count((None, "")) == 2
 
 
+@pytest.mark.parametrize("size", [900, 3000, 20_000])
+def test_bitmaps_tell_unrelated_sets_apart(size):
+    rng = np.random.default_rng(size)
+    draw = lambda n: rng.integers(0, 1 << 64, n, dtype=np.uint64)
+    width = lambda n: max(1024, 1 << (n - 1).bit_length())
+    for other in (size, size * 5 // 4):
+        first, second = draw(size), draw(other)
+        differing = differing_bits(bitmap_of(first, width(size)).tobytes(), bitmap_of(second, width(other)).tobytes())
+        assert not _possible(size, other, differing, 80)
+        near = np.concatenate([first[: size * 9 // 10], second[: size // 10]])
+        differing = differing_bits(bitmap_of(first, width(size)).tobytes(), bitmap_of(near, 2 * width(size)).tobytes())
+        assert _possible(size, size, differing, 80)
+
+
 def plain_hits(text, items):
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(t))
     words, hit, found = split(text), set(), set()
