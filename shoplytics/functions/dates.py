@@ -19,6 +19,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def today() -> dt.date:
+    """The current UTC date."""
+    return dt.datetime.now(dt.timezone.utc).date()
+
+
 def utc_date(ts: Column | str) -> Column:
     """The UTC calendar date of a timestamp (NULL stays NULL)."""
     micros = F.unix_micros(_col(ts))

@@ -3,8 +3,9 @@
 ``location`` is the folder holding the raw tables as ``<table>.parquet``.
 Each entry point loads only the tables its report reads, with their
 declared schemas, and returns the report as a lazy DataFrame. Jobs that
-publish tables or keep streaming state write below the shared checkpoint
-folder of the session (``spark.checkpoint.dir``), in a folder of their own.
+publish tables write to the ``warehouse`` folder, by default one inside the
+session's SQL warehouse. Streams keep their state below the shared checkpoint
+folder of the session (``spark.checkpoint.dir``).
 Reports that count days back take their reference date as ``as_of``.
 """
 
@@ -16,18 +17,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplytics.functions.dates import today
 from shoplytics.plans import approx, audit, clean, customers, model, refresh, review, sales, segmentation
 from shoplytics.session import checkpoint_root
 from shoplytics.sources.schemas import ITEMS, ORDERS, USERS
+from shoplytics.sources.sinks import default_warehouse
 from shoplytics.sources.tables import read_raw, read_table
 
 
-
-def today() -> dt.date:
-    """The current UTC date, the reference date of the customer reports unless another is given."""
-    return dt.datetime.now(dt.timezone.utc).date()
-
-
 def _users(spark: SparkSession, location: str) -> DataFrame:
     return read_table(spark, location, USERS)
 
@@ -160,10 +157,8 @@ def age_band_distribution(spark: SparkSession, location: str) -> DataFrame:
     return clean.age_band_distribution(_users(spark, location))
 
 
-def clean_items_with_quarantine(spark: SparkSession, location: str) -> DataFrame:
-    return refresh.clean_items_with_quarantine(
-        _items(spark, location), run_folder(spark, "clean_items_with_quarantine")
-    )
+def clean_items_with_quarantine(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
+    return refresh.clean_items_with_quarantine(_items(spark, location), warehouse or default_warehouse(spark))
 
 
 # Modelling ------------------------------------------------------------------
@@ -274,8 +269,8 @@ def user_identity_clusters(spark: SparkSession, location: str) -> DataFrame:
 # Sales ----------------------------------------------------------------------
 
 
-def order_fact(spark: SparkSession, location: str) -> DataFrame:
-    return refresh.refresh_order_fact(read_raw(spark, location), run_folder(spark, "order_fact"))
+def order_fact(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
+    return refresh.refresh_order_fact(read_raw(spark, location), warehouse or default_warehouse(spark))
 
 
 def order_fact_by_month(spark: SparkSession, location: str) -> DataFrame:
@@ -344,20 +339,26 @@ def rolling_active_customers_daily(spark: SparkSession, location: str) -> DataFr
 # Publishing -----------------------------------------------------------------
 
 
-def customer_dim_refresh(spark: SparkSession, location: str, as_of: dt.date | None = None) -> DataFrame:
-    return refresh.refresh_customer_dim(read_raw(spark, location), run_folder(spark, "gold"), as_of or today())
+def customer_dim_refresh(
+    spark: SparkSession, location: str, as_of: dt.date | None = None, warehouse: str | None = None
+) -> DataFrame:
+    return refresh.refresh_customer_dim(read_raw(spark, location), warehouse or default_warehouse(spark), as_of or today())
 
 
-def country_sales_refresh(spark: SparkSession, location: str) -> DataFrame:
-    return refresh.refresh_country_sales(read_raw(spark, location), run_folder(spark, "gold"))
+def country_sales_refresh(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
+    return refresh.refresh_country_sales(read_raw(spark, location), warehouse or default_warehouse(spark))
 
 
-def gold_refresh(spark: SparkSession, location: str, as_of: dt.date | None = None) -> DataFrame:
-    return refresh.refresh_gold(read_raw(spark, location), run_folder(spark, "gold"), as_of or today())
+def gold_refresh(
+    spark: SparkSession, location: str, as_of: dt.date | None = None, warehouse: str | None = None
+) -> DataFrame:
+    return refresh.refresh_gold(read_raw(spark, location), warehouse or default_warehouse(spark), as_of or today())
 
 
-def warehouse_refresh(spark: SparkSession, location: str, as_of: dt.date | None = None) -> DataFrame:
-    return refresh.refresh_warehouse(read_raw(spark, location), run_folder(spark, "warehouse"), as_of or today())
+def warehouse_refresh(
+    spark: SparkSession, location: str, as_of: dt.date | None = None, warehouse: str | None = None
+) -> DataFrame:
+    return refresh.refresh_warehouse(read_raw(spark, location), warehouse or default_warehouse(spark), as_of or today())
 
 
 # Approximate ----------------------------------------------------------------

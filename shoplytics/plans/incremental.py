@@ -24,6 +24,9 @@ The current dimension is, per user id, the rows of the latest batch that
 touched it; user rows without an id never change and are kept as written.
 Committed batches are skipped, so reapplying a batch changes nothing and a
 stopped run resumes after the last committed batch.
+
+The published table is kept in buckets of users. After each batch, only the buckets
+of the users it touched are written anew, and they become current together.
 """
 
 from __future__ import annotations
@@ -40,10 +43,12 @@ from shoplytics.functions.rules import recency_segment
 from shoplytics.plans.customers import AS_OF_DEFAULT, assemble_customer_360, customer_metrics
 from shoplytics.plans.refresh import DIM_CUSTOMERS
 from shoplytics.sources.schemas import ITEMS, ORDERS, SCHEMAS, USERS
-from shoplytics.sources.sinks import publish, read_published
+from shoplytics.sources.sinks import default_warehouse, make_current, read_published, versions, write_parts
 from shoplytics.sources.tables import RawTables
 
 BATCH = "batch"
+#: Buckets of the published table; each holds some hundred MB of a dimension of a billion users.
+BUCKETS = 64
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -75,10 +80,18 @@ def merge_batch(
     n: int,
     batch: RawTables,
     as_of: dt.date | str = AS_OF_DEFAULT,
+    warehouse: str | None = None,
 ) -> None:
-    """Merge batch ``n`` (a no-op when it is already committed)."""
-    if is_committed(spark, state_dir, n):
-        return
+    """Merge batch ``n`` and bring the published ``dim_customers`` up to date.
+
+    A batch that is committed already changes nothing.
+    """
+    if not is_committed(spark, state_dir, n):
+        _merge(spark, state_dir, n, batch, as_of)
+    publish_dimension(spark, state_dir, as_of, warehouse)
+
+
+def _merge(spark: SparkSession, state_dir: str, n: int, batch: RawTables, as_of: dt.date | str) -> None:
     for table, df in ((USERS, batch.users), (ORDERS, batch.orders), (ITEMS, batch.items)):
         df.write.mode("overwrite").parquet(_batch_dir(f"{state_dir}/history/{table}", n))
 
@@ -143,14 +156,44 @@ def current_dimension(spark: SparkSession, state_dir: str, as_of: dt.date | str
     return current.unionByName(log.where(F.col("user_id").isNull())).drop(BATCH)
 
 
+def publish_dimension(
+    spark: SparkSession,
+    state_dir: str,
+    as_of: dt.date | str = AS_OF_DEFAULT,
+    warehouse: str | None = None,
+    buckets: int = BUCKETS,
+) -> None:
+    """Bring ``dim_customers`` up to the last committed batch.
+
+    Buckets that no newer batch touched keep their files. If the published table
+    comes from elsewhere or from another reference date, all of it is replaced.
+    """
+    warehouse = warehouse or default_warehouse(spark)
+    newest = max(committed_batches(spark, state_dir))
+    bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
+    origin = f"{state_dir} {buckets} {as_of} "
+    of_table = versions(spark, warehouse).where(F.col("name").startswith(f"{DIM_CUSTOMERS}/"))
+    note = of_table.agg(F.max_by("note", "at")).collect()[0][0] or ""
+    known = int(note.removeprefix(origin)) if note.startswith(origin) else 0
+    if known == newest:
+        return
+    touched = range(buckets)
+    if known:
+        newer = spark.read.parquet(f"{state_dir}/dim_log").where(F.col(BATCH).between(known + 1, newest))
+        touched = [r[0] for r in newer.select(bucket).distinct().collect()]
+    rows = current_dimension(spark, state_dir, as_of).withColumn("bucket", bucket).where(F.col("bucket").isin(list(touched)))
+    written = write_parts(rows, warehouse, DIM_CUSTOMERS, "bucket", touched, whole=not known)
+    make_current(spark, warehouse, [written], note=f"{origin}{newest}")
+
+
 def merge_batches(
     spark: SparkSession,
     state_dir: str,
     batches: Sequence[RawTables],
     as_of: dt.date | str = AS_OF_DEFAULT,
+    warehouse: str | None = None,
 ) -> DataFrame:
-    """Merge batches 1..n in order, skipping committed ones; publish and return ``dim_customers``."""
+    """Merge batches 1..n in order, skipping committed ones; return the published ``dim_customers``."""
     for n, batch in enumerate(batches, start=1):
-        merge_batch(spark, state_dir, n, batch, as_of)
-    publish(current_dimension(spark, state_dir, as_of), state_dir, DIM_CUSTOMERS)
+        merge_batch(spark, state_dir, n, batch, as_of, warehouse)
     return read_published(spark, DIM_CUSTOMERS)

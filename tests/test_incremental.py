@@ -9,7 +9,8 @@ import shutil
 from pyspark.sql import functions as F
 
 from shoplytics.plans.customers import customer_360
-from shoplytics.plans.incremental import current_dimension, merge_batches
+from shoplytics.plans.incremental import current_dimension, merge_batch, merge_batches
+from shoplytics.sources.sinks import versions
 from shoplytics.sources.tables import RawTables, read_raw
 
 AS_OF, LATER = dt.date(2026, 1, 1), dt.date(2026, 3, 1)
@@ -24,7 +25,7 @@ def test_random_split_equals_full_rebuild(spark, data_root, tmp_path):
     part = lambda df, k: df.where(F.pmod(F.xxhash64(*df.columns), F.lit(3)) == k)
     batches = [RawTables(part(raw.users, k), part(raw.orders, k), part(raw.items, k)) for k in range(3)]
     state = str(tmp_path / "state")
-    merged = merge_batches(spark, state, batches, AS_OF)
+    merged = merge_batches(spark, state, batches, AS_OF, str(tmp_path / "gold"))
     full = customer_360(raw.users, raw.orders, raw.items, AS_OF)
     assert _rows(merged.select(full.columns)) == _rows(full)
     later = customer_360(raw.users, raw.orders, raw.items, LATER)
@@ -34,3 +35,21 @@ def test_random_split_equals_full_rebuild(spark, data_root, tmp_path):
     shutil.copytree(f"{state}/dim_log/batch=3", f"{state}/dim_log/batch=4", ignore=shutil.ignore_patterns("*_SUCCESS*"))
     assert _rows(current_dimension(spark, state, AS_OF).select(full.columns)) == _rows(full)
     assert spark.newSession().table("dim_customers").count() == raw.users.count()
+
+
+def test_the_table_is_current_after_every_batch(spark, data_root, tmp_path):
+    raw = read_raw(spark, os.path.join(data_root, "odd"))
+    state, warehouse = str(tmp_path / "state"), str(tmp_path / "gold")
+    one = F.col("id") == raw.users.where("id is not null").first()["id"]
+    parts = [RawTables(raw.users.where(~one | F.col("id").isNull()), raw.orders, raw.items), RawTables(raw.users.where(one), raw.orders.limit(0), raw.items.limit(0))]
+    users = None
+    for n, batch in enumerate(parts, start=1):
+        merge_batch(spark, state, n, batch, AS_OF, warehouse)
+        users = batch.users if users is None else users.union(batch.users)
+        full = customer_360(users, raw.orders, raw.items, AS_OF)
+        assert _rows(spark.newSession().table("dim_customers").select(full.columns)) == _rows(full)
+    # The second batch touched one user, so one bucket was written anew.
+    runs = versions(spark, warehouse).groupBy("run").count().collect()
+    assert sorted(r["count"] for r in runs) == [1, 64]
+    merge_batch(spark, state, 2, parts[1], AS_OF, warehouse)
+    assert versions(spark, warehouse).count() == 65

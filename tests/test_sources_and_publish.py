@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplytics import jobs
+from shoplytics.functions.dates import today
 from shoplytics.plans import refresh
 from shoplytics.session import checkpoint_root
 from shoplytics.sources.schemas import USERS, USERS_SCHEMA
-from shoplytics.sources.sinks import publish, read_published
+from shoplytics.sources.sinks import publish, read_published, superseded
 from shoplytics.sources.tables import RawTables, SchemaMismatch, conform, read_raw
 
 
@@ -47,6 +48,30 @@ def test_a_failed_write_leaves_the_old_version(spark, tmp_path):
     assert read_published(spark, "three_rows").count() == 5
 
 
+def test_a_table_of_the_same_name_is_replaced_and_kept_aside(spark, tmp_path):
+    spark.range(4).write.format("parquet").option("path", str(tmp_path / "foreign")).saveAsTable("four_rows")
+    for n in (2, 6):
+        publish(spark.range(n), str(tmp_path / "gold"), "four_rows")
+        assert spark.newSession().table("four_rows").count() == n
+    aside = [t.name for t in spark.catalog.listTables() if t.name.startswith("four_rows_until_")]
+    assert len(aside) == 1 and spark.table(aside[0]).count() == 4
+    # Other columns make another folder, and only the current version is read.
+    publish(spark.range(3).selectExpr("id", "id as twice"), str(tmp_path / "gold"), "four_rows")
+    table = spark.table("four_rows")
+    assert table.columns == ["id", "twice"] and table.count() == 3
+
+
+def test_only_current_files_are_read(spark, tmp_path):
+    for n in range(1, 6):
+        publish(spark.range(n).coalesce(1), str(tmp_path), "few_rows")
+    table = read_published(spark, "few_rows")
+    assert table.count() == 5 and table.select(F.input_file_name()).distinct().count() == 1
+    scan = table._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [array_contains(" in scan
+    old = [r["path"] for r in superseded(spark, str(tmp_path), keep=2).collect()]
+    assert len(old) == 3 and sorted(spark.read.parquet(p).count() for p in old) == [1, 2, 3]
+
+
 def test_quarantine_keeps_raw_rows_and_names_the_reason(spark, data_root, tmp_path):
     raw = read_raw(spark, os.path.join(data_root, "odd"))
     quarantine = refresh.clean_items_with_quarantine(raw.items, str(tmp_path / "w"))
@@ -77,7 +102,7 @@ def test_reports_follow_their_reference_date(spark, data_root):
         {r["user_id"]: r["days_inactive"] for r in jobs.customer_metrics(spark, location, as_of).collect()}
         for as_of in (dt.date(2026, 1, 1), dt.date(2026, 1, 11), None)
     ]
-    since = (jobs.today() - dt.date(2026, 1, 1)).days
+    since = (today() - dt.date(2026, 1, 1)).days
     for user, first in days[0].items():
         assert first is None or (days[1][user], days[2][user]) == (first + 10, first + since)
 
