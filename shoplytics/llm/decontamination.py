@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.llm.common import materialise, read_table
+from shoplytics.llm.common import free_names, materialise, read_table
 from shoplytics.llm.url_rules import ascii_lower
 
 #: Words are runs of digits, lower-case letters and all characters beyond ASCII.
@@ -130,11 +130,12 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, settings: WindowSettin
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: WindowSettings = WindowSettings()) -> DataFrame:
     """The rows whose text is not contaminated, with all their columns."""
+    hit_id, hit_key = free_names(docs, "hit_id", "hit_key")
     hits = benchmark_hits(docs, benchmark, settings).where("contaminated").select(
-        F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key")
+        F.col("doc_id").alias(hit_id), F.col("text_key").alias(hit_key)
     )
-    same = F.col("doc_id").eqNullSafe(F.col("hit_id")) & (
-        F.xxhash64("doc_id", F.coalesce("text", F.lit(""))) == F.col("hit_key")
+    same = F.col("doc_id").eqNullSafe(F.col(hit_id)) & (
+        F.xxhash64("doc_id", F.coalesce("text", F.lit(""))) == F.col(hit_key)
     )
     return docs.join(hits, same, "left_anti")
 

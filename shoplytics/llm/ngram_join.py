@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.llm.common import materialise, mix64, read_table, summed_counts, whole_groups
+from shoplytics.llm.common import free_names, materialise, mix64, read_table, summed_counts, whole_groups
 from shoplytics.operators.graph import bipartite_components
 
 
@@ -223,7 +223,7 @@ def _remaining_pairs(stars: DataFrame, classes: DataFrame, labels: DataFrame, se
     )
     # Two members are a hub and a class that was compared with it already.
     open_tokens = split.where("low <> high and members > 2").select("token")
-    sized = placed.join(open_tokens, "token").join(classes.select("class", "size", "bits"), "class")
+    sized = placed.join(open_tokens, "token").join(classes.select("class", "size"), "class")
     band = settings.band(F.col("size"))
     banded = materialise(sized.withColumn("band", F.explode(F.array(band, band + 1))).withColumn("own", F.col("band") == band))
     tiles = banded.groupBy("token", "band").agg(F.count("*").alias("rows"), F.max("own").alias("own"))
@@ -237,13 +237,16 @@ def _remaining_pairs(stars: DataFrame, classes: DataFrame, labels: DataFrame, se
         .withColumn("part", part)
         .withColumn("other", other)
         .withColumn("tile", F.xxhash64("token", "band", F.least("part", "other"), F.greatest("part", "other")))
-        .select("tile", "class", "component", "size", "bits")
+        # The bitmaps join last, so that only rows with a tile carry them.
+        .join(classes.select("class", "bits", "wide"), "class")
+        .select("tile", "class", "component", "size", "bits", "wide")
     )
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for tiles in whole_groups(batches, "tile"):
             tile, component = tiles["tile"].to_numpy(), tiles["component"].to_numpy()
             size, member, bits = tiles["size"].to_numpy(), tiles["class"].to_numpy(), _bitmaps(tiles["bits"])
+            wide = tiles["wide"].to_numpy()
             # Each row meets the one at the same distance below it, as long as that is in its tile.
             left = np.arange(len(tiles))
             for distance in range(1, len(tiles)):
@@ -254,6 +257,12 @@ def _remaining_pairs(stars: DataFrame, classes: DataFrame, labels: DataFrame, se
                 a = left[component[left] != component[left + distance]]
                 a = a[_possible(size[a], size[a + distance], 0, settings.percent)]
                 a = a[_possible(size[a], size[a + distance], _differing(bits[a], bits[a + distance]), settings.percent)]
+                large = np.minimum(size[a], size[a + distance]) > settings.bits
+                if large.any():
+                    b = a[large]
+                    differing = np.fromiter(map(differing_bits, wide[b], wide[b + distance]), np.int64, len(b))
+                    large[large] = ~_possible(size[b], size[b + distance], differing, settings.percent)
+                    a = a[~large]
                 if len(a):
                     ends = np.sort([member[a], member[a + distance]], axis=0)
                     yield pd.DataFrame({"a": ends[0], "b": ends[1]})
@@ -281,9 +290,7 @@ def _grouped(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     tested = materialise(_bounded(stars.select(F.col("hub").alias("a"), F.col("class").alias("b")).distinct(), classes, settings))
     links = materialise(_verified(tested, classes, docs, settings))
     labels = _components(links)
-    # The tiles compare the narrow bitmaps only.
-    rest = _remaining_pairs(stars, classes, labels, settings).join(tested, ["a", "b"], "left_anti")
-    rest = materialise(_bounded(rest, classes, settings))
+    rest = materialise(_remaining_pairs(stars, classes, labels, settings).join(tested, ["a", "b"], "left_anti"))
     if not rest.isEmpty():
         labels = _components(links.union(_verified(rest, classes, docs, settings)))
 
@@ -316,8 +323,9 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     grouped = rows.where("component is not null").groupBy("component").agg(first).select("first.doc_id", "first.text_key", "first.n")
     # Without words and id, nothing tells that two rows are the same document.
     others = rows.where("component is null").select("doc_id", "text_key", F.when(F.col("doc_id").isNull(), 1).otherwise(F.col("n")).alias("n"))
-    kept = materialise(grouped.union(others).toDF("kept_id", "kept_key", "n"))
-    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.xxhash64("text") == F.col("kept_key"))
+    kept_id, kept_key = free_names(docs, "kept_id", "kept_key")
+    kept = materialise(grouped.union(others).toDF(kept_id, kept_key, "n"))
+    same = F.col("doc_id").eqNullSafe(F.col(kept_id)) & (F.xxhash64("text") == F.col(kept_key))
     single, repeated = (docs.join(kept.where(n).drop("n"), same, "left_semi") for n in ("n = 1", "n > 1"))
     # Only rows that repeat are compared with each other.
     return single if kept.where("n > 1").isEmpty() else single.union(repeated.dropDuplicates(["doc_id", "text"]))

@@ -29,7 +29,7 @@ from shoplytics.llm.common import chunks, mix64, read_table, stored
 BORDERS = bytes.maketrans(b".;:!?\n\x0b\x0c\r", b",,,,,,,,,")
 WORDS = ["w1", "w2", "w3", "w4"]
 #: Word hashes that a task looks at in one go.
-BLOCK = 1 << 22
+BLOCK = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -66,7 +66,7 @@ class _Codes(dict):
 def _encoded(docs: DataFrame, known_words: int = 300_000) -> DataFrame:
     """The corpus as packed arrays of word hashes, and the words behind the hashes.
 
-    Rows with ``words`` hold about 8 MB of texts of one language, with ``size`` hashes of which ``n`` are words.
+    Rows with ``words`` hold about 4 MB of texts of one language, with ``size`` hashes of which ``n`` are words.
     The other rows hold one ``word`` and its ``code`` each, possibly several times.
     """
     types = {"lang": pa.string(), "word": pa.string(), "code": pa.int64(), "n": pa.int64(), "size": pa.int64(), "words": pa.binary()}
@@ -84,7 +84,7 @@ def _encoded(docs: DataFrame, known_words: int = 300_000) -> DataFrame:
         for batch in batches:
             for lang, texts in batch.to_pandas().groupby("lang")["text"]:
                 codes = known.setdefault(lang, _Codes(lang))
-                for run in chunks(texts, 8 << 20):
+                for run in chunks(texts, 4 << 20):
                     found = (b",".join(run) + b",").lower().translate(BORDERS).replace(b",", b" , ").split()
                     values = np.fromiter(map(codes.__getitem__, found), np.uint64, len(found))
                     packed = pa.compress(values.tobytes(), "zstd", asbytes=True)
@@ -158,10 +158,10 @@ def _counted(
             for k in range(1, length):
                 code = _joined(code, words[at + k])
             _, first, n = np.unique(code, return_index=True, return_counts=True)
-            for begin in range(0, len(n), 200_000):
-                some = at[first[begin : begin + 200_000]]
+            for begin in range(0, len(n), 100_000):
+                some = at[first[begin : begin + 100_000]]
                 phrase = {w: words[some + k].view(np.int64) if k < length else 0 for k, w in enumerate(names)}
-                yield pd.DataFrame(phrase | {"n": n[begin : begin + 200_000]})
+                yield pd.DataFrame(phrase | {"n": n[begin : begin + 100_000]})
 
     def tally_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting: list[np.ndarray] = []

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
-from shoplytics.llm.common import chunks, read_table
+from shoplytics.llm.common import chunks, free_names, read_table
 
 MARK = "▁"
 BYTE_PAIR = 2
@@ -222,8 +222,9 @@ def encode_texts(docs: DataFrame, model_file: str, run_chars: int = 1_000_000, r
                 yield pd.DataFrame({"pieces": pd.Series(ids, dtype=object), "exact": list(exact)})
 
     # One struct, taken apart afterwards, so that Spark runs the function once.
-    encoded = docs.withColumn("encoded", encode("text"))
-    return encoded.withColumns({"pieces": F.col("encoded.pieces"), "exact": F.col("encoded.exact")}).drop("encoded")
+    (both,) = free_names(docs, "encoded")
+    encoded = docs.withColumn(both, encode("text"))
+    return encoded.withColumns({"pieces": F.col(f"{both}.pieces"), "exact": F.col(f"{both}.exact")}).drop(both)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:

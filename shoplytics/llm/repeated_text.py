@@ -276,15 +276,22 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
 
     Adds ``kept``, the bytes that are left, with ``n_bytes``, ``n_removed`` and
     ``n_spans`` for the removed runs. They are bytes because a run may begin inside
-    a character. A NULL text is empty. Documents are in the order of ``doc_id``,
-    NULL first; of rows that repeat an id, equal texts count as one document and
-    others are in an arbitrary but fixed order. Each input row gives one result row;
-    only ``doc_id`` and ``text`` are read.
+    a character. A NULL text is empty. Documents are in the order of ``doc_id``. Rows without an id, and
+    rows that share an id but not the text, come first, in an arbitrary but fixed order; equal ones
+    count as one document. Each input row gives one result row; only ``doc_id`` and ``text`` are read.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    texts = docs.select(
-        "doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc"),
-        F.pmod(F.xxhash64(text), F.lit(1 << 15)).cast("short").alias("version"), text.alias("text"),
+    key = F.xxhash64("doc_id", text)
+    shared = docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(key).alias("low"), F.max(key).alias("high"))
+    shared = stored(shared.where("low <> high").select("doc_id", F.lit(True).alias("shared")))
+    texts = docs.select("doc_id", text.alias("text"))
+    texts = texts.withColumn("shared", F.lit(False)) if shared.isEmpty() else texts.join(shared, "doc_id", "left")
+    # Such rows are told apart by a hash of 62 + 15 bits; it is smaller than any id in use.
+    odd = F.col("doc_id").isNull() | F.coalesce("shared", F.lit(False))
+    hashed = F.xxhash64("doc_id", "text").bitwiseAND((1 << 62) - 1) - F.lit(2**62) - F.lit(2**62)
+    texts = texts.select(
+        "doc_id", F.when(odd, hashed).otherwise(F.col("doc_id").cast("long")).alias("doc"),
+        F.pmod(F.xxhash64("text"), F.lit(1 << 15)).cast("short").alias("version"), "text",
     )
     unique = texts.select(*DOCUMENT, "text")
     met = stored(_met(_anchored(unique, settings)))

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.llm.common import materialise, read_table
+from shoplytics.llm.common import free_names, materialise, read_table
 
 
 @dataclass(frozen=True)
@@ -146,9 +146,10 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     All rows and columns stay, and texts without a secret stay as they are. A
     column ``n_chars`` is brought up to date.
     """
+    found_id, found_key, found_spans = free_names(docs, "found_id", "found_key", "found_spans")
     found = scan_secrets(docs).where(F.size("spans") > 0).select(
-        F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key"), F.col("spans").alias("found_spans")
-    ).dropDuplicates(["found_id", "found_key"])
+        F.col("doc_id").alias(found_id), F.col("text_key").alias(found_key), F.col("spans").alias(found_spans)
+    ).dropDuplicates([found_id, found_key])
 
     def add(done: Column, span: Column) -> Column:
         gap = F.substring(F.col("text"), done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
@@ -160,11 +161,11 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
     masked = F.aggregate(
-        "found_spans", start, add, lambda done: F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, 2**31 - 1))
+        found_spans, start, add, lambda done: F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, 2**31 - 1))
     )
     text_key = F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
-    same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (text_key == F.col("found_key"))
-    text = F.when(F.col("found_spans").isNotNull(), masked).otherwise(F.col("text"))
+    same = F.col("doc_id").eqNullSafe(F.col(found_id)) & (text_key == F.col(found_key))
+    text = F.when(F.col(found_spans).isNotNull(), masked).otherwise(F.col("text"))
     columns = [text.alias(c) if c == "text" else F.col(c) for c in docs.columns]
     result = docs.join(found, same, "left").select(columns)
     return result.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else result

@@ -1,9 +1,9 @@
-"""URL filtering by a curated list and by association rules mined from it.
+"""URL filtering by a curated list and by association rules mined from labelled URLs.
 
-The list decides the hosts and paths that it names. The URLs it decides are
-labelled examples: frequent token combinations among them that nearly always go
-with a block become rules for all other URLs. Each mined rule is indexed under
-its rarest token, so a URL meets only rules that share that token with it.
+The list decides the hosts and paths that it names. For all other URLs, rules are mined from
+labelled ones: frequent token combinations that nearly always go with a block. Each mined
+rule is indexed under its rarest token, so a URL meets only rules that share that
+token with it.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ class MiningSettings:
     """
 
     min_support: float = 0.01
-    min_confidence: float = 0.95
+    min_confidence: float = 0.9
     min_lift: float = 1.5
     max_training_urls: int = 20_000
     broadcast_rules: int = 50_000
@@ -80,23 +80,30 @@ def _tokens() -> Column:
     query = F.regexp_extract("url", r"\?([^#]*)", 1)
     return F.array_distinct(
         F.concat(
-            part("host:", F.split("host", r"[.]")),
-            part("path:", F.split("path", "/")),
+            part("host:", F.split("host", "[.-]")),
+            part("path:", F.split("path", "[/.-]")),
             part("query:", F.transform(F.split(query, "&"), lambda q: F.substring_index(q, "=", 1))),
         )
     )
 
 
-def mine_rules(labelled: DataFrame, settings: MiningSettings = MiningSettings()) -> DataFrame | None:
-    """Token combinations that go with a block, each with its rarest token.
+def _parsed(urls: DataFrame) -> DataFrame:
+    """Add ``host`` and ``path`` of every ``url``; both are empty without an address."""
+    address = lambda pattern: F.coalesce(F.regexp_extract("url", pattern, 1), F.lit(""))
+    return urls.withColumns({"host": ascii_lower(address(r"://([^/?#]*)")), "path": address(r"://[^/?#]*([^?#]*)")})
+
+
+def mine_rules(labelled: DataFrame, settings: MiningSettings = MiningSettings()) -> DataFrame:
+    """Token combinations that go with a block, each with its rarest token; none without a blocked URL.
 
-    ``labelled`` has ``url``, ``tokens`` and ``verdict``. None without a blocked URL.
+    ``labelled`` has ``url``, ``tokens`` and ``verdict``.
     """
     sample = labelled.orderBy(F.xxhash64("url"), "url").limit(settings.max_training_urls)
     mark = F.when(F.col("verdict") == "block", F.array(F.lit(BLOCKED))).otherwise(F.array().cast("array<string>"))
     baskets = materialise(sample.select(F.concat("tokens", mark).alias("items")))
     if baskets.where(F.array_contains("items", BLOCKED)).isEmpty():
-        return None
+        schema = "antecedent array<string>, confidence double, support double, token string"
+        return labelled.sparkSession.createDataFrame([], schema)
     model = FPGrowth(minSupport=settings.min_support, minConfidence=settings.min_confidence).fit(baskets)
     rules = model.associationRules.where((F.col("consequent")[0] == BLOCKED) & (F.col("lift") >= settings.min_lift))
     single = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
@@ -110,23 +117,29 @@ def mine_rules(labelled: DataFrame, settings: MiningSettings = MiningSettings())
 
 
 def judge_urls(
-    pages: DataFrame, rules: tuple[ListRule, ...] = URL_LIST, settings: MiningSettings = MiningSettings()
+    pages: DataFrame,
+    rules: tuple[ListRule, ...] = URL_LIST,
+    settings: MiningSettings = MiningSettings(),
+    labelled: DataFrame | None = None,
 ) -> DataFrame:
     """Verdict on every row's ``url``: the list's, else that of the mined rules, else allow.
 
-    A NULL URL, or one without ``://``, has an empty host and path, fits no rule
+    ``labelled`` has ``url`` and ``blocked`` (1, 0, or NULL if unknown); without it, rules are mined
+    from the URLs that the list decides. ``confidence`` is that of the best mined rule that fits, NULL if none does
+    or the list decides. A NULL URL, or one without ``://``, has an empty host and path, fits no rule
     and is allowed. Every input row gives one result row; other columns than
     ``page_id`` and ``url`` are ignored.
     """
-    address = lambda pattern: F.coalesce(F.regexp_extract("url", pattern, 1), F.lit(""))
-    parsed = pages.select("page_id", "url").withColumns(
-        {"host": ascii_lower(address(r"://([^/?#]*)")), "path": address(r"://[^/?#]*([^?#]*)")}
-    )
+    parsed = _parsed(pages.select("page_id", "url"))
     parsed = parsed.withColumns({"rule": _listed(rules, "name"), "verdict": _listed(rules, "verdict")})
     urls = parsed.where(F.col("url").isNotNull()).select("url", "verdict", _tokens().alias("tokens"))
-    mined = mine_rules(urls.where(F.col("verdict").isNotNull()), settings)
-    if mined is None:
-        return parsed.select("page_id", "host", "path", "rule", F.coalesce("verdict", F.lit("allow")).alias("verdict"))
+    if labelled is None:
+        examples = urls.where(F.col("verdict").isNotNull())
+    else:
+        known = _parsed(labelled.where("url is not null and blocked in (0, 1)").select("url", "blocked"))
+        verdict = F.when(F.col("blocked") == 1, F.lit("block")).otherwise(F.lit("allow"))
+        examples = known.select("url", verdict.alias("verdict"), _tokens().alias("tokens"))
+    mined = mine_rules(examples, settings)
     index = F.broadcast(mined) if mined.count() <= settings.broadcast_rules else mined
     open_urls = urls.where(F.col("verdict").isNull()).select("url", "tokens")
     blocked = (
@@ -143,5 +156,5 @@ def judge_urls(
 
 
 def page_verdicts(spark: SparkSession, location: str) -> DataFrame:
-    """Verdict on the URL of every page."""
-    return judge_urls(read_table(spark, location, "pages"))
+    """Verdict on the URL of every page, by the list and by rules mined from the labelled URLs."""
+    return judge_urls(read_table(spark, location, "pages"), labelled=read_table(spark, location, "url_labels"))

@@ -42,7 +42,7 @@ def near_rows():
     # A shared opening that makes up half of otherwise different texts.
     rows += [(400 + k, f"{sentence(3, 40)} {sentence(50 + k, 40)}", "c") for k in range(12)]
     # Long texts, of which two are near copies.
-    rows += [(500 + k, sentence(300 + k, 2600), "d") for k in range(4)] + [(510, edited(sentence(300, 2600), *range(0, 900, 9)), "d")]
+    rows += [(700 + k, sentence(300 + k, 2600), "d") for k in range(4)] + [(710, edited(sentence(300, 2600), *range(0, 900, 9)), "d")]
     return rows
 
 
@@ -176,6 +176,27 @@ def test_repeats_with_other_lengths_and_odd_ids(make_docs, odd_rows):
     assert remove_repeats(make_docs([])).collect() == []
 
 
+def test_rows_without_or_with_shared_ids_keep_their_own_text(make_docs):
+    doubled = [(None, f"{sentence(k, 30)} {sentence(k, 30)}", "a") for k in range(1000, 1350)]
+    single = [(None, sentence(k, 60), "a") for k in range(2000, 2350)]
+    shared = [(7, sentence(k, 30), "a") for k in range(3000, 3400)]
+    result = remove_repeats(make_docs(doubled + single + shared)).collect()
+    lost = [plain_removal([(0, text, "a")], 100)[0][1] for _, text, _ in doubled]
+    assert min(lost) > 0 and sorted(r["n_removed"] for r in result) == sorted(lost + [0] * 750)
+
+
+HELPER_NAMES = "bad_id bad_key kept_id kept_key hit_id hit_key found_id found_key found_spans encoded text_key size class".split()
+
+
+@pytest.mark.parametrize("stage", corpus_pipeline.STAGES, ids=lambda stage: stage[0])
+def test_stages_keep_columns_of_any_name(spark, data_root, stage):
+    location = os.path.join(data_root, "sf0.001")
+    docs = spark.read.parquet(f"{location}/documents.parquet").selectExpr("*", *(f"'mine' as {name}" for name in HELPER_NAMES))
+    result = stage[1](spark, docs, location)
+    assert result.columns[: len(docs.columns)] == docs.columns
+    assert result.where(" or ".join(f"{name} <> 'mine'" for name in HELPER_NAMES)).isEmpty() and not result.isEmpty()
+
+
 def test_pipeline_stages_keep_columns_and_take_effect(spark, data_root):
     location = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{location}/documents.parquet")

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 
 from conftest import sentence
+from pyspark.sql import functions as F
 
 from shoplytics.llm.secrets import mask_secrets, scan_secrets
 from shoplytics.llm.url_rules import MiningSettings, judge_urls
@@ -91,3 +93,16 @@ def test_url_list_and_mined_rules(spark):
         assert tuple(rows[k][c] for c in ("host", "path", "rule", "verdict")) == listed[url]
     assert [rows[len(urls) - k]["verdict"] for k in (3, 2, 1)] == ["block", "allow", "block"]
     assert judge_urls(pages.limit(0)).collect() == []
+
+
+def test_rules_mined_from_labels_block_unwanted_sites(spark, data_root):
+    labels = spark.read.parquet(os.path.join(data_root, "sf0.1", "url_labels.parquet"))
+    held_out = F.crc32(F.col("page_id").cast("string").cast("binary")) % 5 == 0
+    judged = judge_urls(labels.where(held_out), rules=(), labelled=labels.where(~held_out))
+    counts = judged.join(labels, "page_id").where("blocked is not null").groupBy("verdict", "blocked").count().collect()
+    n = {(r["verdict"], r["blocked"]): r["count"] for r in counts}
+    # Many unwanted sites have no telling word in their address, and some labels are wrong.
+    assert n["block", 1] > 0.85 * (n["block", 1] + n["block", 0]) and n["block", 1] > 200
+    pages = spark.createDataFrame([(1, "http://a.org/casino/1"), (2, "http://a.org/news/1")], "page_id long, url string")
+    none = judge_urls(pages, labelled=labels.limit(0))
+    assert [r["verdict"] for r in none.collect()] == ["allow", "allow"] and none.columns == judged.columns
