@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.llm.common import materialise, read_table
+from shoplytics.llm.common import free_names, materialise, read_table
 from shoplytics.llm.decontamination import drop_contaminated
 from shoplytics.llm.ngram_join import drop_near_duplicates
 from shoplytics.llm.pieces import default_model, encode_texts
@@ -29,8 +29,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     statistics = materialise(with_statistics(docs, key))
     model = fit_quality(statistics, read_table(spark, sf_dir, "labels"), settings)
     rejected = score_quality(statistics, model, settings.threshold, "text_key").where("predicted = 0")
-    rejected = rejected.select(F.col("doc_id").alias("bad_id"), F.col("text_key").alias("bad_key"))
-    same = F.col("doc_id").eqNullSafe(F.col("bad_id")) & (F.xxhash64("text") == F.col("bad_key"))
+    bad_id, bad_key = free_names(docs, "bad_id", "bad_key")
+    rejected = rejected.select(F.col("doc_id").alias(bad_id), F.col("text_key").alias(bad_key))
+    same = F.col("doc_id").eqNullSafe(F.col(bad_id)) & (F.xxhash64("text") == F.col(bad_key))
     return docs.join(rejected, same, "left_anti")
 
 
