@@ -18,7 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplytics.functions.dates import today
-from shoplytics.plans import approx, audit, clean, customers, model, refresh, review, sales, segmentation
+from shoplytics.plans import approx, audit, clean, customers, journeys, model, outlook, refresh, review, sales, segmentation
 from shoplytics.session import checkpoint_root
 from shoplytics.sources.schemas import ITEMS, ORDERS, USERS
 from shoplytics.sources.sinks import default_warehouse
@@ -266,6 +266,26 @@ def user_identity_clusters(spark: SparkSession, location: str) -> DataFrame:
     return customers.user_identity_clusters(_users(spark, location))
 
 
+def churn_propensity_model(spark: SparkSession, location: str, as_of: dt.date | None = None) -> DataFrame:
+    return outlook.churn_propensity(_orders(spark, location), _items(spark, location), as_of or today())
+
+
+def customer_value_forecast(spark: SparkSession, location: str, as_of: dt.date | None = None) -> DataFrame:
+    return outlook.customer_value_forecast(_orders(spark, location), _items(spark, location), as_of or today())
+
+
+def second_order_survival(spark: SparkSession, location: str, as_of: dt.date | None = None) -> DataFrame:
+    return journeys.second_order_survival(_orders(spark, location), as_of or today())
+
+
+def buyer_details_at_order_time(spark: SparkSession, location: str) -> DataFrame:
+    return journeys.buyer_details_at_order_time(_orders(spark, location), _users(spark, location))
+
+
+def next_order_products(spark: SparkSession, location: str) -> DataFrame:
+    return journeys.next_order_products(_orders(spark, location), _items(spark, location))
+
+
 # Sales ----------------------------------------------------------------------
 
 
