@@ -63,10 +63,10 @@ class _Codes(dict):
         return code
 
 
-def _encoded(docs: DataFrame, known_words: int = 300_000) -> DataFrame:
+def _encoded(docs: DataFrame, known_words: int = 200_000) -> DataFrame:
     """The corpus as packed arrays of word hashes, and the words behind the hashes.
 
-    Rows with ``words`` hold about 4 MB of texts of one language, with ``size`` hashes of which ``n`` are words.
+    Rows with ``words`` hold up to 4 MB of texts of one language, with ``size`` hashes of which ``n`` are words.
     The other rows hold one ``word`` and its ``code`` each, possibly several times.
     """
     types = {"lang": pa.string(), "word": pa.string(), "code": pa.int64(), "n": pa.int64(), "size": pa.int64(), "words": pa.binary()}
@@ -74,14 +74,17 @@ def _encoded(docs: DataFrame, known_words: int = 300_000) -> DataFrame:
     def rows(count: int, **columns) -> pa.RecordBatch:
         return pa.record_batch({name: pa.array(columns.get(name, [None] * count), kind) for name, kind in types.items()})
 
-    def spelled(codes: _Codes) -> pa.RecordBatch:
+    def spelled(codes: _Codes) -> Iterator[pa.RecordBatch]:
         del codes[b","]
-        values = np.fromiter(codes.values(), np.uint64, len(codes)).view(np.int64)
-        return rows(len(codes), lang=[codes.lang] * len(codes), word=[w.decode() for w in codes], code=values)
+        while codes:
+            some = [codes.popitem() for _ in range(min(len(codes), 50_000))]
+            values = np.array([code for _, code in some], np.uint64).view(np.int64)
+            yield rows(len(some), lang=[codes.lang] * len(some), word=[word.decode() for word, _ in some], code=values)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, _Codes] = {}
-        for batch in batches:
+        # Only a small part of a batch at a time is held as Python objects.
+        for batch in (b.slice(at, 1000) for b in batches for at in range(0, b.num_rows, 1000)):
             for lang, texts in batch.to_pandas().groupby("lang")["text"]:
                 codes = known.setdefault(lang, _Codes(lang))
                 for run in chunks(texts, 4 << 20):
@@ -90,9 +93,11 @@ def _encoded(docs: DataFrame, known_words: int = 300_000) -> DataFrame:
                     packed = pa.compress(values.tobytes(), "zstd", asbytes=True)
                     yield rows(1, lang=[lang], n=[np.count_nonzero(values)], size=[len(values)], words=[packed])
             if sum(map(len, known.values())) > known_words:
-                yield from map(spelled, known.values())
+                for codes in known.values():
+                    yield from spelled(codes)
                 known = {}
-        yield from map(spelled, known.values())
+        for codes in known.values():
+            yield from spelled(codes)
 
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text").where("text is not null")
     return stored(texts.mapInArrow(encode, "lang string, word string, code long, n long, size long, words binary"))
@@ -175,6 +180,8 @@ def _counted(
             yield from tally(np.concatenate(waiting))
 
     counts = corpus.mapInPandas(tally_all, ", ".join(f"{w} long" for w in names) + ", n long")
+    # The tasks have added up most repeats already; another hash table before the shuffle would only take memory.
+    counts = counts.repartition(*names)
     return stored(counts.groupBy(*names).agg(F.sum("n").alias("f")).where(F.col("f") >= least))
 
 
