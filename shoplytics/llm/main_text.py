@@ -52,6 +52,8 @@ _ASIDE = (
     r"tags|toolbar|widget)"
 )
 ASIDE_NAME = re.compile(rf"(?:(?:{_PLACE})[_-])*{_ASIDE}(?:[_-](?:{_PLACE}|{_ASIDE}))*", re.I)
+#: Words that mark such a part whatever else its name holds.
+STRONG_NAME = re.compile(r"(?:.*[_-])?(?:sidebar|banner|cookies?|consent)(?:[_-].*)?", re.I)
 MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
@@ -92,7 +94,7 @@ def _named_aside(tag: str, attrs: str, parent: Element) -> bool:
     if tag in ("html", "body", "main") or not attrs:
         return False
     names = " ".join(next(filter(None, m.groups()), "") for m in NAMING.finditer(attrs))
-    return any(map(ASIDE_NAME.fullmatch, names.split()))
+    return any(ASIDE_NAME.fullmatch(name) or STRONG_NAME.fullmatch(name) for name in names.split())
 
 
 def _within(element: Element | None, tags: tuple[str, ...]) -> Element | None:

@@ -101,3 +101,13 @@ def test_wrong_ids_are_not_exact():
     word = model.split(text)[1]
     [(_, exact)] = encode_run(model, [text], {word: tuple(ids[:1])})
     assert not exact
+
+
+@pytest.mark.parametrize("name", ["sidebar-left", "onetrust-banner-sdk", "my-cookie-note"])
+def test_parts_with_a_telling_word_in_their_name_are_left_out(name):
+    prose = "A long sentence of the article, with commas, and more words than others have. " * 6
+    other = "Some other text, which is long enough to pass for a part of the article, if only its name were unknown. " * 3
+    page = f"<body><article><p>{prose}</p><div class='{name}'><p>{other}</p></div><p>{prose}</p></article></body>"
+    assert main_text(page) == f"{prose.strip()}\n\n{prose.strip()}"
+    # A wrapper whose name speaks of such a part still holds the article.
+    assert main_text(page.replace("<article>", "<div class='has-sidebar'><article>")).startswith(prose.strip())
