@@ -298,6 +298,10 @@ def order_fact_by_month(spark: SparkSession, location: str) -> DataFrame:
     return sales.order_fact_by_month(sales.order_fact(raw.orders, raw.users, raw.items))
 
 
+def sales_cube(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
+    return refresh.refresh_sales_cube(read_raw(spark, location), warehouse or default_warehouse(spark))
+
+
 def revenue_bridge(spark: SparkSession, location: str) -> DataFrame:
     raw = read_raw(spark, location)
     return sales.revenue_bridge(raw.items, raw.orders, raw.users)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplytics.functions.dates import days_between, utc_date, utc_month
@@ -44,6 +44,26 @@ def _buyer_countries(users: DataFrame) -> DataFrame:
     )
 
 
+def with_latest_detail(orders: DataFrame, users: DataFrame, detail: Column, name: str) -> DataFrame:
+    """Add a detail of each order's buyer as ``name``.
+
+    That of the latest registration with one counts, of equally late ones the first in the alphabet.
+    """
+    age = F.coalesce(-F.unix_micros("created_at"), F.lit(2**63 - 1))
+    latest = (
+        users.where(F.col("id").isNotNull())
+        .select(F.col("id").alias("user_id"), detail.alias(name), age.alias("age"))
+        .where(F.col(name).isNotNull())
+        .groupBy("user_id")
+        .agg(F.min(F.struct("age", name))[name].alias(name))
+    )
+    # The orders of one buyer are dealt over several tasks, each with a copy of the detail.
+    shares = F.sequence(F.lit(0), F.lit(BUYER_SHARES - 1))
+    latest = latest.withColumn("_share", F.explode(shares))
+    dealt = orders.withColumn("_share", F.pmod(F.hash("order_id"), F.lit(BUYER_SHARES)))
+    return dealt.join(latest, ["user_id", "_share"], "left").drop("_share")
+
+
 def order_fact(
     orders: DataFrame,
     users: DataFrame,
@@ -60,19 +80,7 @@ def order_fact(
     """
     od = clean_orders(orders, t).dropDuplicates(["order_id"])
     joined = od.join(item_totals_by_order(items, excluded), "order_id", "left")
-    age = F.coalesce(-F.unix_micros("created_at"), F.lit(2**63 - 1))
-    countries = (
-        users.where(F.col("id").isNotNull())
-        .select(F.col("id").alias("user_id"), upper_trim("country").alias("country"), age.alias("age"))
-        .where(F.col("country").isNotNull())
-        .groupBy("user_id")
-        .agg(F.min(F.struct("age", "country"))["country"].alias("country"))
-    )
-    # The orders of one buyer are dealt over several tasks, each with a copy of the country.
-    shares = F.sequence(F.lit(0), F.lit(BUYER_SHARES - 1))
-    countries = countries.withColumn("_share", F.explode(shares))
-    joined = joined.withColumn("_share", F.pmod(F.hash("order_id"), F.lit(BUYER_SHARES)))
-    joined = joined.join(countries, ["user_id", "_share"], "left")
+    joined = with_latest_detail(joined, users, upper_trim("country"), "country")
     gross = F.coalesce(F.col("gross"), F.lit(0))
     lost = F.coalesce(F.col("lost"), F.lit(0))
     return joined.select(
@@ -122,6 +130,28 @@ def order_fact_by_month(fact: DataFrame) -> DataFrame:
     )
 
 
+def sales_cube(fact: DataFrame, users: DataFrame) -> DataFrame:
+    """Orders, buyers and revenue of the order fact by month, country and acquisition channel, with all subtotals.
+
+    ``all_months``, ``all_countries`` and ``all_sources`` tell a total from a group that lacks the value.
+    """
+    rows = with_latest_detail(fact, users, F.col("traffic_source"), "traffic_source")
+    keys = {"all_months": "month", "all_countries": "country", "all_sources": "traffic_source"}
+    total = lambda c: F.sum(F.col(c).cast("decimal(18,2)"))
+    # A buyer's orders are added up before each row goes into eight levels.
+    buyers = rows.groupBy(utc_month("order_created_at").alias("month"), "country", "traffic_source", "user_id").agg(
+        F.count(F.lit(1)).alias("orders"), total("gross_revenue").alias("gross"), total("net_revenue").alias("net")
+    )
+    cube = buyers.cube(*keys.values()).agg(
+        *((F.grouping(key) == 1).alias(name) for name, key in keys.items()),
+        F.sum("orders").alias("order_count"),
+        F.count_distinct("user_id").alias("buyer_count"),
+        round_money(F.sum("gross")).alias("gross_revenue"),
+        round_money(F.sum("net")).alias("net_revenue"),
+    )
+    return cube.select(*keys, *keys.values(), "order_count", "buyer_count", "gross_revenue", "net_revenue")
+
+
 BRIDGE = (
     "repeated_row", "no_order_id", "unknown_order", "no_buyer", "unregistered_buyer", "returned", "cancelled", "net",
 )

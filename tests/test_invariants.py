@@ -17,7 +17,7 @@ BATCH_JOBS = sorted(
     for name, fn in inspect.getmembers(jobs, inspect.isfunction)
     if fn.__module__ == jobs.__name__ and not name.startswith("_") and name != "run_folder"
 )
-WRITING_JOBS = {"clean_items_with_quarantine", "order_fact", "customer_dim_refresh", "country_sales_refresh", "gold_refresh"}
+WRITING_JOBS = {"clean_items_with_quarantine", "order_fact", "sales_cube", "customer_dim_refresh", "country_sales_refresh", "gold_refresh"}
 
 
 @pytest.fixture(scope="module")
