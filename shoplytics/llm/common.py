@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -29,11 +30,33 @@ def stored(df: DataFrame) -> DataFrame:
 
     It takes a fraction of the room of a checkpoint. The table stays until the folder is cleared.
     """
-    path = f"{ensure_checkpoint_dir(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    return _written(df, _new_path(df.sparkSession))
+
+
+def _new_path(spark: SparkSession) -> str:
+    return f"{ensure_checkpoint_dir(spark)}/tables/{uuid.uuid4().hex}"
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+@contextmanager
+def stored_for_now(df: DataFrame) -> Iterator[DataFrame]:
+    """Like ``stored``, but the table is removed at the end of the block.
+
+    Whatever is made from it must be written within the block.
+    """
+    spark = df.sparkSession
+    path = _new_path(spark)
+    try:
+        yield _written(df, path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def free_names(df: DataFrame, *names: str) -> list[str]:
     """The names, each changed as far as needed so that ``df`` has no such column."""
     taken, free = {c.lower() for c in df.columns}, []

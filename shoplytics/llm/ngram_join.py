@@ -11,7 +11,8 @@ bitmap, since it fills the first one so far that any two of them look alike.
 Large groups of near copies are not compared pair by pair. Every class is first
 compared with one hub for each n-gram it shares, which links such groups up. Only
 classes still in different components are then compared with each other, in tiles
-of one shared n-gram and one band of sizes.
+of one shared n-gram and one band of sizes. A pair that shares many n-grams would come
+out of as many tiles, so each tile leaves out the pairs that are known to share a lower one.
 """
 
 from __future__ import annotations
@@ -26,15 +27,20 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.llm.common import free_names, materialise, mix64, read_table, summed_counts, whole_groups
+from shoplytics.llm.common import free_names, materialise, mix64, read_table, stored_for_now, summed_counts, whole_groups
 from shoplytics.operators.graph import bipartite_components
 
 
+#: Fills up lists of n-grams; no n-gram is higher.
+NO_TOKEN = (1 << 63) - 1
+
+
 @dataclass(frozen=True)
 class JoinSettings:
     """Words in an n-gram, the least similarity in percent, and sizes of the helpers.
 
-    ``counters`` is the size of the table that tells common n-grams from others.
+    ``counters`` is the size of the table that tells common n-grams from others. ``lowest``
+    is how many of its shared n-grams a class takes along to tell in which tile a pair belongs.
     Groups of more than ``tile_rows`` classes are split into several tiles. Ids of up
     to ``broadcast_classes`` candidates are sent to every task to pick their texts; for
     more, the texts are shuffled.
@@ -44,6 +50,7 @@ class JoinSettings:
     percent: int = 80
     counters: int = 1 << 20
     bits: int = 1024
+    lowest: int = 16
     tile_rows: int = 1000
     broadcast_classes: int = 200_000
 
@@ -152,6 +159,11 @@ def _bitmaps(column: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(column), np.uint64).reshape(len(column), -1)
 
 
+def shares_lower(a: np.ndarray, b: np.ndarray, token: np.ndarray) -> np.ndarray:
+    """For each row of two tables of n-grams, whether both hold the same one below ``token``."""
+    return ((a[:, :, None] == b[:, None, :]) & (a < token[:, None])[:, :, None]).any(axis=(1, 2))
+
+
 def _possible(size_a, size_b, differing, percent: int):
     """Whether the largest overlap that the bitmaps allow reaches the threshold."""
     overlap = np.minimum((size_a + size_b - differing) // 2, np.minimum(size_a, size_b))
@@ -230,6 +242,9 @@ def _remaining_pairs(stars: DataFrame, classes: DataFrame, labels: DataFrame, se
     tiles = tiles.where(F.col("own") & (F.col("rows") > 1)).select(
         "token", "band", F.ceil(F.col("rows") / settings.tile_rows).alias("parts")
     )
+    # A list of at most the length of a prefix for each class, filled up to an equal length.
+    ascending = F.concat(F.array_sort(F.collect_list("token")), F.array_repeat(F.lit(NO_TOKEN), settings.lowest))
+    lowest = banded.where("own").groupBy("class").agg(F.slice(ascending, 1, settings.lowest).alias("lowest"))
     part = F.pmod(F.xxhash64("class"), F.col("parts"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
     tiled = (
@@ -237,16 +252,19 @@ def _remaining_pairs(stars: DataFrame, classes: DataFrame, labels: DataFrame, se
         .withColumn("part", part)
         .withColumn("other", other)
         .withColumn("tile", F.xxhash64("token", "band", F.least("part", "other"), F.greatest("part", "other")))
+        # Classes of one part meet in the tile of that part alone.
+        .withColumn("side", F.when(F.col("part") == F.col("other"), -1).otherwise(F.col("part")))
         # The bitmaps join last, so that only rows with a tile carry them.
-        .join(classes.select("class", "bits", "wide"), "class")
-        .select("tile", "class", "component", "size", "bits", "wide")
+        .join(classes.select("class", "bits", "wide").join(lowest, "class"), "class")
+        .select("tile", "token", "own", "side", "class", "component", "size", "bits", "wide", "lowest")
     )
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for tiles in whole_groups(batches, "tile"):
             tile, component = tiles["tile"].to_numpy(), tiles["component"].to_numpy()
             size, member, bits = tiles["size"].to_numpy(), tiles["class"].to_numpy(), _bitmaps(tiles["bits"])
-            wide = tiles["wide"].to_numpy()
+            token, own, side = (tiles[c].to_numpy() for c in ("token", "own", "side"))
+            wide, lowest = tiles["wide"].to_numpy(), np.stack(tiles["lowest"].to_numpy())
             # Each row meets the one at the same distance below it, as long as that is in its tile.
             left = np.arange(len(tiles))
             for distance in range(1, len(tiles)):
@@ -255,6 +273,8 @@ def _remaining_pairs(stars: DataFrame, classes: DataFrame, labels: DataFrame, se
                 if not len(left):
                     break
                 a = left[component[left] != component[left + distance]]
+                # Two guests from the band below have met in their own band.
+                a = a[(own[a] | own[a + distance]) & ((side[a] != side[a + distance]) | (side[a] < 0))]
                 a = a[_possible(size[a], size[a + distance], 0, settings.percent)]
                 a = a[_possible(size[a], size[a + distance], _differing(bits[a], bits[a + distance]), settings.percent)]
                 large = np.minimum(size[a], size[a + distance]) > settings.bits
@@ -263,8 +283,9 @@ def _remaining_pairs(stars: DataFrame, classes: DataFrame, labels: DataFrame, se
                     differing = np.fromiter(map(differing_bits, wide[b], wide[b + distance]), np.int64, len(b))
                     large[large] = ~_possible(size[b], size[b + distance], differing, settings.percent)
                     a = a[~large]
-                if len(a):
-                    ends = np.sort([member[a], member[a + distance]], axis=0)
+                for some in np.array_split(a, len(a) // 10_000 + 1):
+                    some = some[~shares_lower(lowest[some], lowest[some + distance], token[some])]
+                    ends = np.sort([member[some], member[some + distance]], axis=0)
                     yield pd.DataFrame({"a": ends[0], "b": ends[1]})
 
     ordered = tiled.repartition("tile").sortWithinPartitions("tile")
@@ -274,19 +295,21 @@ def _remaining_pairs(stars: DataFrame, classes: DataFrame, labels: DataFrame, se
 def _grouped(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     """The rows of ``near_duplicates`` with a number for their group as ``component``, NULL for texts without words."""
     docs = docs.select("doc_id", "text")
-    signed = materialise(_signatures(docs, settings))
-    classes = materialise(
-        signed.where("size > 0")
-        .groupBy("class")
-        .agg(
-            F.min(F.struct("doc_id", "text_key")).alias("first"),
-            # The row that is picked for its text may be one without an id.
-            F.min("doc_id").alias("smallest_id"),
-            *(F.first(c).alias(c) for c in ("size", "bits", "wide")),
+    # The prefixes take more room than all else, and only the stars need them.
+    with stored_for_now(_signatures(docs, settings)) as signatures:
+        classes = materialise(
+            signatures.where("size > 0")
+            .groupBy("class")
+            .agg(
+                F.min(F.struct("doc_id", "text_key")).alias("first"),
+                # The row that is picked for its text may be one without an id.
+                F.min("doc_id").alias("smallest_id"),
+                *(F.first(c).alias(c) for c in ("size", "bits", "wide")),
+            )
+            .select("class", "first.*", "smallest_id", "size", "bits", "wide")
         )
-        .select("class", "first.*", "smallest_id", "size", "bits", "wide")
-    )
-    stars = materialise(_with_hubs(signed))
+        stars = materialise(_with_hubs(signatures))
+        signed = materialise(signatures.select("doc_id", "text_key", "size", "class"))
     tested = materialise(_bounded(stars.select(F.col("hub").alias("a"), F.col("class").alias("b")).distinct(), classes, settings))
     links = materialise(_verified(tested, classes, docs, settings))
     labels = _components(links)

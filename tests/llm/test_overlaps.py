@@ -19,6 +19,7 @@ from shoplytics.llm.ngram_join import (
     differing_bits,
     drop_near_duplicates,
     near_duplicates,
+    shares_lower,
 )
 from shoplytics.llm.repeated_text import RepeatSettings, remove_repeats
 
@@ -60,7 +61,7 @@ def plain_components(rows):
     return {i: (len(sets[i]), label[i]) for i in sets}
 
 
-@pytest.mark.parametrize("settings", [JoinSettings(), JoinSettings(tile_rows=3, counters=64, broadcast_classes=0)])
+@pytest.mark.parametrize("settings", [JoinSettings(), JoinSettings(tile_rows=3, counters=64, broadcast_classes=0, lowest=2)])
 def test_near_duplicates_equal_brute_force(make_docs, odd_rows, settings):
     rows = near_rows() + [r for r in odd_rows if r[0] is not None]
     result = near_duplicates(make_docs(rows), settings).collect()
@@ -105,6 +106,15 @@ def test_bitmaps_tell_unrelated_sets_apart(size):
         assert _possible(size, size, differing, 80)
 
 
+def test_pairs_with_a_lower_shared_ngram_are_known():
+    rng = np.random.default_rng(5)
+    a, b = (np.sort(rng.integers(-9, 9, (200, 4)), axis=1) for _ in range(2))
+    token = rng.integers(-9, 9, 200)
+    expected = [any(x < t for x in {*first} & {*second}) for first, second, t in zip(a.tolist(), b.tolist(), token)]
+    assert shares_lower(a, b, token).tolist() == expected
+    assert 0 < sum(expected) < 200
+
+
 def plain_hits(text, items):
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(t))
     words, hit, found = split(text), set(), set()
