@@ -50,7 +50,7 @@ class JoinSettings:
     percent: int = 80
     counters: int = 1 << 20
     bits: int = 1024
-    lowest: int = 16
+    lowest: int = 8
     tile_rows: int = 1000
     broadcast_classes: int = 200_000
 
@@ -228,18 +228,16 @@ def _components(links: DataFrame) -> DataFrame:
 
 def _remaining_pairs(stars: DataFrame, classes: DataFrame, labels: DataFrame, settings: JoinSettings) -> DataFrame:
     """Pairs of classes that share a prefix n-gram but no component, as far as their bitmaps allow them."""
-    members = stars.select("token", "class").union(stars.select("token", F.col("hub").alias("class")).distinct())
+    # A hub was compared with all others of its n-gram already.
+    members = stars.select("token", "class")
     placed = members.join(labels, "class", "left").withColumn("component", F.coalesce("component", "class"))
-    split = placed.groupBy("token").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members")
-    )
-    # Two members are a hub and a class that was compared with it already.
-    open_tokens = split.where("low <> high and members > 2").select("token")
+    several = F.min("component") < F.max("component")
+    open_tokens = placed.groupBy("token").agg(several.alias("several")).where("several").select("token")
     sized = placed.join(open_tokens, "token").join(classes.select("class", "size"), "class")
     band = settings.band(F.col("size"))
     banded = materialise(sized.withColumn("band", F.explode(F.array(band, band + 1))).withColumn("own", F.col("band") == band))
-    tiles = banded.groupBy("token", "band").agg(F.count("*").alias("rows"), F.max("own").alias("own"))
-    tiles = tiles.where(F.col("own") & (F.col("rows") > 1)).select(
+    tiles = banded.groupBy("token", "band").agg(F.count("*").alias("rows"), F.max("own").alias("own"), several.alias("several"))
+    tiles = tiles.where("own and several").select(
         "token", "band", F.ceil(F.col("rows") / settings.tile_rows).alias("parts")
     )
     # A list of at most the length of a prefix for each class, filled up to an equal length.
