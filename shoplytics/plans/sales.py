@@ -29,14 +29,11 @@ from shoplytics.functions.rules import (
 )
 from shoplytics.functions.text import upper_trim
 from shoplytics.operators.reports import frequency, rank_rows, top_k, with_share
+from shoplytics.operators.spread import spread_join
 from shoplytics.plans.clean import clean_orders
 from shoplytics.plans.model import item_totals_by_order
 
 
-#: Tasks that share the orders of one buyer where countries are looked up.
-BUYER_SHARES = 8
-
-
 def _buyer_countries(users: DataFrame) -> DataFrame:
     """(user_id, standardised country) for every user row with both present."""
     return users.select(F.col("id").alias("user_id"), upper_trim("country").alias("country")).where(
@@ -57,11 +54,7 @@ def with_latest_detail(orders: DataFrame, users: DataFrame, detail: Column, name
         .groupBy("user_id")
         .agg(F.min(F.struct("age", name))[name].alias(name))
     )
-    # The orders of one buyer are dealt over several tasks, each with a copy of the detail.
-    shares = F.sequence(F.lit(0), F.lit(BUYER_SHARES - 1))
-    latest = latest.withColumn("_share", F.explode(shares))
-    dealt = orders.withColumn("_share", F.pmod(F.hash("order_id"), F.lit(BUYER_SHARES)))
-    return dealt.join(latest, ["user_id", "_share"], "left").drop("_share")
+    return spread_join(orders, latest, "user_id", "order_id")
 
 
 def order_fact(
