@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from shoplytics.jobs import order_fact_by_month
 from shoplytics.operators.spread import spread_join
+from shoplytics.sources.schemas import ITEMS, ORDERS, SCHEMAS, USERS
 
 
 @pytest.fixture
@@ -26,3 +28,12 @@ def test_copies_never_go_through_the_driver(sides):
     """Spark underestimates the copies, so even a seemingly tiny side must stay in a shuffle."""
     plan = spread_join(*sides, "user_id", "order_id")._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
+def test_monthly_order_fact_sends_no_copies_through_the_driver(spark, tmp_path):
+    """The report leaves out the country, which makes the copies look smaller still."""
+    for table in (USERS, ORDERS, ITEMS):
+        spark.createDataFrame([], SCHEMAS[table]).write.parquet(f"{tmp_path}/{table}.parquet")
+    plan = order_fact_by_month(spark, str(tmp_path))._jdf.queryExecution().sparkPlan().toString()
+    copies = plan[: plan.index("Generate explode")].splitlines()
+    assert "SortMergeJoin [user_id" in next(line for line in copies if "_share" in line and "Join" in line)
