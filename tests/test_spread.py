@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shoplytics.jobs import order_fact_by_month
+from shoplytics.jobs import join_validation, order_fact_by_month
 from shoplytics.operators.spread import spread_join
 from shoplytics.sources.schemas import ITEMS, ORDERS, SCHEMAS, USERS
 
@@ -30,10 +30,25 @@ def test_copies_never_go_through_the_driver(sides):
     assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
 
 
-def test_monthly_order_fact_sends_no_copies_through_the_driver(spark, tmp_path):
-    """The report leaves out the country, which makes the copies look smaller still."""
+@pytest.fixture
+def tables(spark, tmp_path):
     for table in (USERS, ORDERS, ITEMS):
         spark.createDataFrame([], SCHEMAS[table]).write.parquet(f"{tmp_path}/{table}.parquet")
-    plan = order_fact_by_month(spark, str(tmp_path))._jdf.queryExecution().sparkPlan().toString()
-    copies = plan[: plan.index("Generate explode")].splitlines()
-    assert "SortMergeJoin [user_id" in next(line for line in copies if "_share" in line and "Join" in line)
+    return str(tmp_path)
+
+
+def _join_of_buyers(report):
+    plan = report._jdf.queryExecution().sparkPlan().toString()
+    return next(line for line in plan.splitlines() if "Join [user_id" in line)
+
+
+def test_monthly_order_fact_sends_no_copies_through_the_driver(spark, tables):
+    """The report leaves out the country, which makes the copies look smaller still."""
+    joined = _join_of_buyers(order_fact_by_month(spark, tables))
+    assert "SortMergeJoin" in joined and "_share" in joined
+
+
+def test_join_validation_deals_the_items_of_a_buyer_over_several_tasks(spark, tables):
+    """Grouped right where they were joined, all items of a very active buyer would be in one task."""
+    joined = _join_of_buyers(join_validation(spark, tables))
+    assert "SortMergeJoin" in joined and "_share" in joined
