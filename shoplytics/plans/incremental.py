@@ -7,7 +7,8 @@ only the buyers the batch touches are recomputed.
 State folder layout::
 
     history/<table>/batch=<n>/   raw rows of batch n, as received
-    dim_log/batch=<n>/           dimension rows of the users batch n touched
+    touched/batch=<n>/           ids of the users that batch n touched
+    dim_log/batch=<n>/           dimension rows of those users
 
 Merging batch ``n``:
 
@@ -40,6 +41,7 @@ from pyspark.sql import types as T
 
 from shoplytics.functions.dates import days_until
 from shoplytics.functions.rules import recency_segment
+from shoplytics.operators.spread import spread_join
 from shoplytics.plans.customers import AS_OF_DEFAULT, assemble_customer_360, customer_metrics
 from shoplytics.plans.refresh import DIM_CUSTOMERS
 from shoplytics.sources.schemas import ITEMS, ORDERS, SCHEMAS, USERS
@@ -49,6 +51,8 @@ from shoplytics.sources.tables import RawTables
 BATCH = "batch"
 #: Buckets of the published table; each holds some hundred MB of a dimension of a billion users.
 BUCKETS = 64
+#: So many ids of users, some ten MB, are sent to every task instead of shuffling all orders.
+FEW_USERS = 500_000
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -81,17 +85,21 @@ def merge_batch(
     batch: RawTables,
     as_of: dt.date | str = AS_OF_DEFAULT,
     warehouse: str | None = None,
+    few: int = FEW_USERS,
 ) -> None:
     """Merge batch ``n`` and bring the published ``dim_customers`` up to date.
 
-    A batch that is committed already changes nothing.
+    A batch that is committed already changes nothing. If it touches no more than ``few``
+    users, their ids are sent to every task.
     """
     if not is_committed(spark, state_dir, n):
-        _merge(spark, state_dir, n, batch, as_of)
+        _merge(spark, state_dir, n, batch, as_of, few)
     publish_dimension(spark, state_dir, as_of, warehouse)
 
 
-def _merge(spark: SparkSession, state_dir: str, n: int, batch: RawTables, as_of: dt.date | str) -> None:
+def _merge(
+    spark: SparkSession, state_dir: str, n: int, batch: RawTables, as_of: dt.date | str, few: int
+) -> None:
     for table, df in ((USERS, batch.users), (ORDERS, batch.orders), (ITEMS, batch.items)):
         df.write.mode("overwrite").parquet(_batch_dir(f"{state_dir}/history/{table}", n))
 
@@ -108,20 +116,21 @@ def _merge(spark: SparkSession, state_dir: str, n: int, batch: RawTables, as_of:
         .join(orders.select("order_id", "user_id"), "order_id")
         .select("user_id")
     )
-    touched = (
-        new_users.unionByName(new_buyers)
-        .unionByName(item_buyers)
-        .where(F.col("user_id").isNotNull())
-        .distinct()
-    )
+    ids = new_users.unionByName(new_buyers).unionByName(item_buyers).where(F.col("user_id").isNotNull()).distinct()
+    ids.write.mode("overwrite").parquet(_batch_dir(f"{state_dir}/touched", n))
+    touched = spark.read.schema(ids.schema).parquet(_batch_dir(f"{state_dir}/touched", n))
 
     # Rows of touched ids from every batch so far, plus this batch's rows
     # without an id (they have no metrics and enter the dimension once).
     their_users = users.join(touched.withColumnRenamed("user_id", "id"), "id", "left_semi").unionByName(
         users.where(F.col("id").isNull() & (F.col(BATCH) == n))
     ).drop(BATCH)
-    their_orders = orders.join(touched, "user_id", "left_semi")
-    their_items = items.join(their_orders.select("order_id"), "order_id", "left_semi")
+    if touched.count() <= few:
+        their_orders = orders.join(F.broadcast(touched), "user_id", "left_semi")
+        their_items = items.join(their_orders.select("order_id"), "order_id", "left_semi")
+    else:
+        # The metrics drop the items of other orders; looking for them first would only take memory.
+        their_orders, their_items = spread_join(orders, touched, "user_id", "order_id", "left_semi"), items
     rebuilt = assemble_customer_360(
         their_users, customer_metrics(their_orders, their_items, as_of), as_of
     )

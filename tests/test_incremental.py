@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shoplytics.plans.customers import customer_360
 from shoplytics.plans.incremental import current_dimension, merge_batch, merge_batches
+from shoplytics.sources.schemas import ITEMS, ORDERS, SCHEMAS, USERS
 from shoplytics.sources.sinks import versions
 from shoplytics.sources.tables import RawTables, read_raw
 
@@ -53,3 +54,25 @@ def test_the_table_is_current_after_every_batch(spark, data_root, tmp_path):
     assert sorted(r["count"] for r in runs) == [1, 64]
     merge_batch(spark, state, 2, parts[1], AS_OF, warehouse)
     assert versions(spark, warehouse).count() == 65
+
+
+def test_many_and_few_touched_users_are_merged_alike(spark, tmp_path):
+    """Buyer 1 has most of the orders; the second batch touches only buyers 1 and 2."""
+    at = dt.datetime(2025, 5, 1, tzinfo=dt.timezone.utc)
+
+    def rows(table, values):
+        filled = [tuple(v.get(f.name) for f in SCHEMAS[table]) for v in values]
+        return spark.createDataFrame(filled, SCHEMAS[table])
+
+    users = rows(USERS, [{"id": n, "created_at": at} for n in (1, 2, 3)])
+    order = lambda n: {"order_id": n, "user_id": 1 if n < 30 else n % 4 or None, "status": "Complete", "created_at": at}
+    item = lambda n: {"id": n, "order_id": n // 2, "user_id": 1, "status": "Complete", "sale_price": n + 0.5}
+    orders, items = rows(ORDERS, map(order, range(40))), rows(ITEMS, map(item, range(78)))
+    late = rows(ITEMS, [item(78) | {"order_id": 2}, item(79) | {"order_id": 34}])
+    batches = [RawTables(users, orders, items), RawTables(users.limit(0), orders.limit(0), late)]
+    full = customer_360(users, orders, items.union(late), AS_OF)
+    for few in (0, 10):
+        state = str(tmp_path / f"state{few}")
+        for n, batch in enumerate(batches, start=1):
+            merge_batch(spark, state, n, batch, AS_OF, str(tmp_path / f"gold{few}"), few)
+        assert _rows(current_dimension(spark, state, AS_OF).select(full.columns)) == _rows(full)
