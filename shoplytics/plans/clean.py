@@ -9,7 +9,7 @@ whole-stage code and add no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplytics.functions.dates import days_between, utc_year
@@ -102,24 +102,29 @@ def clean_orders(orders: DataFrame, t: Thresholds = DEFAULT_THRESHOLDS) -> DataF
     return with_shipping_sla(base, t, created="order_created_at")
 
 
-def _clean_item_columns() -> list:
-    price = rounded_price("sale_price")
+def item_values(price: Column) -> tuple[Column, Column, Column]:
+    """Price, net revenue and return flag of an item, from its exact price in cents and its status."""
+    price = price.cast("double")
+    net = F.when(status_in("status", RETURNS_ONLY), F.lit(0.0)).otherwise(price)
     returned = status_in("status", (STATUS_RETURNED,))
+    return price.alias("sale_price"), net.alias("net_revenue"), returned.alias("is_returned")
+
+
+def _clean_item_columns() -> list:
+    price, net, returned = item_values(rounded_price("sale_price"))
     return [
         F.col("id").alias("item_id"),
         "order_id",
         "user_id",
         "product_id",
         "status",
-        price.cast("double").alias("sale_price"),
+        price,
         "created_at",
         "shipped_at",
         "delivered_at",
         "returned_at",
-        returned.alias("is_returned"),
-        F.when(status_in("status", RETURNS_ONLY), F.lit(0.0))
-        .otherwise(price.cast("double"))
-        .alias("net_revenue"),
+        returned,
+        net,
     ]
 
 
@@ -179,6 +184,7 @@ __all__ = [
     "cleaning_impact",
     "cleaning_preview",
     "country_variants",
+    "item_values",
     "split_items",
     "with_shipping_sla",
 ]

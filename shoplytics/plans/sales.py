@@ -73,13 +73,12 @@ def order_fact(
     """
     od = clean_orders(orders, t).dropDuplicates(["order_id"])
     joined = od.join(item_totals_by_order(items, excluded), "order_id", "left")
-    joined = with_latest_detail(joined, users, upper_trim("country"), "country")
     gross = F.coalesce(F.col("gross"), F.lit(0))
     lost = F.coalesce(F.col("lost"), F.lit(0))
-    return joined.select(
+    # Rounded before the country is looked up: the exact sums would be shuffled once more.
+    valued = joined.select(
         "order_id",
         "user_id",
-        "country",
         "order_status",
         "order_created_at",
         F.coalesce(F.col("item_rows"), F.lit(0)).cast("bigint").alias("item_count"),
@@ -91,6 +90,8 @@ def order_fact(
         "days_to_deliver",
         "is_late",
     )
+    first, second, *others = valued.columns
+    return with_latest_detail(valued, users, upper_trim("country"), "country").select(first, second, "country", *others)
 
 
 def order_fact_by_month(fact: DataFrame) -> DataFrame:
